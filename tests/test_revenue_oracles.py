@@ -1,0 +1,21 @@
+import pytest
+
+from gridledger.plans import current, revenue
+from oracle import assert_matches
+
+CASES = [
+    ("latest_products", current.latest_products, current.LATEST_PRODUCTS_SQL),
+    ("latest_prices", current.latest_prices, current.LATEST_PRICES_SQL),
+    ("latest_contracts", current.latest_contracts, current.LATEST_CONTRACTS_SQL),
+    ("priced_usage_lines", revenue.priced_usage_lines, revenue.PRICED_USAGE_LINES_SQL),
+    ("priced_contract_lines", revenue.priced_contract_lines, revenue.PRICED_CONTRACT_LINES_SQL),
+    ("priced_lines_all_prices", revenue.priced_lines_all_prices, revenue.PRICED_LINES_ALL_PRICES_SQL),
+    ("revenue_by_product_day", revenue.revenue_by_product_day, revenue.REVENUE_BY_PRODUCT_DAY_SQL),
+    ("revenue_by_product_month", revenue.revenue_by_product_month, revenue.REVENUE_BY_PRODUCT_MONTH_SQL),
+    ("revenue_by_contract", revenue.revenue_by_contract, revenue.REVENUE_BY_CONTRACT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, sf_small, name, job, sql):
+    assert_matches(job(spark, sf_small), sf_small, sql)
