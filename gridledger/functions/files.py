@@ -21,7 +21,7 @@ def file_date(name) -> Column:
     """Date given by the first eight digits (yyyyMMdd) of a file name; NULL if not a date."""
     name = _col(name)
     digits = F.regexp_extract(name, r"^([0-9]{8})", 1)
-    return F.when(digits != "", F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
 def file_date_stamp(day) -> Column:
@@ -38,7 +38,7 @@ def parse_file_name(name) -> Column:
     """Struct of (entity, snapshot_date, file_time) parsed from a file name; all NULL if malformed."""
     name = _col(name)
     ok = name.rlike(FILE_NAME_PATTERN)
-    day = F.try_to_date(F.regexp_extract(name, FILE_NAME_PATTERN, 1), F.lit("yyyyMMdd"))
+    day = F.try_to_date(F.regexp_extract(name, FILE_NAME_PATTERN, 1), "yyyyMMdd")
     valid = ok & day.isNotNull()
     time_part = F.regexp_extract(name, FILE_NAME_PATTERN, 2)
     entity = F.regexp_extract(name, r"_([^_]*)\.csv$", 1)
