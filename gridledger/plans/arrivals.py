@@ -108,3 +108,15 @@ months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONT
 grid AS (SELECT month, entity FROM months, (VALUES ('products'), ('prices'), ('contracts')) e(entity))
 SELECT month, entity FROM grid EXCEPT SELECT month, entity FROM f
 """
+
+SNAPSHOT_DATE_OF_FILE_SQL = """
+SELECT file_name,
+       CASE WHEN ok THEN regexp_extract(file_name, '_([^_]*)\\.csv$', 1) END AS entity,
+       CASE WHEN ok THEN d END AS snapshot_date,
+       CASE WHEN ok AND regexp_extract(file_name, '^[0-9]{8}([0-9]{6})?_', 1) <> ''
+            THEN regexp_extract(file_name, '^[0-9]{8}([0-9]{6})?_', 1) END AS file_time
+FROM (SELECT file_name, try_strptime(substr(file_name, 1, 8), '%Y%m%d')::DATE AS d,
+             regexp_matches(file_name, '^[0-9]{8}([0-9]{6})?_.*\\.csv$')
+             AND try_strptime(substr(file_name, 1, 8), '%Y%m%d') IS NOT NULL AS ok
+      FROM file_arrivals)
+"""

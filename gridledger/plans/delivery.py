@@ -304,3 +304,35 @@ TOP_PRODUCTS_BY_CONTRACTS_SQL = (
     "SELECT r.rank, r.productid, (SELECT min(productname) FROM cp WHERE cp.id = r.productid) AS productname, "
     "r.contracts FROM ranked r WHERE r.rank <= 10"
 )
+
+ORPHAN_PRODUCT_REFERENCES_SQL = (
+    "WITH cp AS (" + LATEST_PRODUCTS_SQL + ") "
+    "SELECT DISTINCT 'contracts' AS entity, id, productid FROM (" + LATEST_CONTRACTS_SQL + ") c "
+    "WHERE productid IS NOT NULL AND productid NOT IN (SELECT id FROM cp WHERE id IS NOT NULL) "
+    "UNION ALL SELECT DISTINCT 'prices' AS entity, id, productid FROM ("
+    + LATEST_CONTRACTS_SQL.replace("contract_snapshots", "price_snapshots").replace(
+        "a.type, a.energy, a.usage, a.usagenet, a.createdat, a.startdate, a.enddate, a.fillingdatecancellation, "
+        "a.cancellationreason, a.city, a.status, a.productid, a.modificationdate",
+        "a.productid, a.pricecomponentid, a.productcomponent, a.price, a.unit, a.valid_from, a.valid_until, a.modificationdate",
+    )
+    + ") p WHERE productid IS NOT NULL AND productid NOT IN (SELECT id FROM cp WHERE id IS NOT NULL)"
+)
+
+_CITY_KEY_SQL = "nullif(lower(nfc_normalize(trim(city, ' \t\n\r'))), '')"
+
+CONSUMPTION_BY_CITY_SQL = (
+    "SELECT k AS city_key, count(DISTINCT id) AS contracts, CAST(sum(usage) AS BIGINT) AS consumption FROM "
+    "(SELECT DISTINCT " + _CITY_KEY_SQL + " AS k, id, usage FROM (" + LATEST_CONTRACTS_SQL + ") c "
+    "WHERE status = 'indelivery' AND id IS NOT NULL) GROUP BY k"
+)
+
+CITY_NAME_VARIANTS_SQL = (
+    "SELECT k AS city_key, list_sort(list(DISTINCT city)) AS spellings, count(*) AS rows FROM "
+    "(SELECT " + _CITY_KEY_SQL + " AS k, city FROM contract_snapshots WHERE city IS NOT NULL) "
+    "WHERE k IS NOT NULL GROUP BY k HAVING count(DISTINCT city) > 1"
+)
+
+CONTRACT_PRODUCT_BY_ID_SQL = (
+    "SELECT c.*, p.id AS product_id, p.productcode, p.productname FROM (" + LATEST_CONTRACTS_SQL + ") c "
+    "LEFT JOIN (" + LATEST_PRODUCTS_SQL + ") p ON c.productid = p.id"
+)

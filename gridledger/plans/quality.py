@@ -270,3 +270,96 @@ def unpriced_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return per_row.select("id", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
+
+
+_ENTITY_TABLES = (("products", "product_snapshots"), ("prices", "price_snapshots"), ("contracts", "contract_snapshots"))
+
+
+def _file_date_sql() -> str:
+    return "strptime(substr(source_file, 1, 8), '%Y%m%d')::DATE"
+
+
+# Reference SQL (DuckDB) for the quality checks.
+SNAPSHOT_SHAPES_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, source_file, count(*) AS row_count, {DELIVERED_COLUMN_COUNT[e]} AS column_count "
+    f"FROM {t} GROUP BY source_file"
+    for e, t in _ENTITY_TABLES
+)
+
+NULL_KEY_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, source_file, count(*) FILTER (WHERE id IS NULL) AS null_id_rows, "
+    f"count(*) FILTER (WHERE modificationdate IS NULL) AS null_date_rows FROM {t} GROUP BY source_file "
+    "HAVING count(*) FILTER (WHERE id IS NULL OR modificationdate IS NULL) > 0"
+    for e, t in _ENTITY_TABLES
+)
+
+ROWS_DATED_AFTER_FILE_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{e}' AS entity, source_file, id, modificationdate FROM {t} "
+    f"WHERE modificationdate > {_file_date_sql()}"
+    for e, t in _ENTITY_TABLES
+)
+
+RERUN_DUPLICATE_LOADS_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, source_file, min(k) AS times FROM (SELECT source_file, count(*) AS k FROM {t} "
+    f"GROUP BY source_file, {', '.join(columns(e))}) GROUP BY source_file HAVING min(k) >= 2"
+    for e, t in _ENTITY_TABLES
+)
+
+SNAPSHOT_HAS_DUPLICATES_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, sd AS snapshot_date, max(k) > 1 AS has_duplicates FROM (SELECT {_file_date_sql()} AS sd, "
+    f"count(*) AS k FROM {t} WHERE regexp_matches(source_file, '^[0-9]{{8}}') GROUP BY sd, {', '.join(columns(e))}) GROUP BY sd"
+    for e, t in _ENTITY_TABLES
+)
+
+FLAG_DUPLICATE_ROWS_SQL = (
+    "SELECT " + ", ".join(columns("contracts")) + ", row_number() OVER (PARTITION BY "
+    + ", ".join(columns("contracts"))
+    + " ORDER BY 1) > 1 AS is_duplicate FROM contract_snapshots WHERE source_file LIKE '20200501%'"
+)
+
+
+def _latest_sql_of(table: str, entity: str) -> str:
+    cols = columns(entity)
+    return (
+        f"SELECT DISTINCT {', '.join('a.' + c for c in cols)} FROM {table} a JOIN "
+        f"(SELECT id, max(modificationdate) AS maxd FROM {table} WHERE id IS NOT NULL GROUP BY id) b "
+        "ON a.id = b.id AND a.modificationdate = b.maxd"
+    )
+
+
+TIED_LATEST_VERSIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, id, count(*) AS versions FROM ({_latest_sql_of(t, e)}) GROUP BY id HAVING count(*) > 1"
+    for e, t in _ENTITY_TABLES
+)
+
+MULTIPLE_OPEN_PRICES_SQL = (
+    "SELECT productid, productcomponent, count(DISTINCT id) AS open_prices, min(price) AS min_price, "
+    "max(price) AS max_price, max(valid_from) AS latest_valid_from FROM ("
+    + _latest_sql_of("price_snapshots", "prices")
+    + ") WHERE valid_until = DATE '9999-12-31' AND productid IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT id) > 1"
+)
+
+OPEN_COMPONENT_PRICES_SQL = (
+    "WITH o AS (SELECT * FROM (" + _latest_sql_of("price_snapshots", "prices") + ") "
+    "WHERE valid_until = DATE '9999-12-31' AND productid IS NOT NULL) "
+    "SELECT productid, "
+    "(SELECT avg(DISTINCT price) FROM o b WHERE b.productid = g.productid AND b.productcomponent = 'baseprice')::DOUBLE AS baseprice, "
+    "(SELECT avg(DISTINCT price) FROM o b WHERE b.productid = g.productid AND b.productcomponent = 'workingprice')::DOUBLE AS workingprice, "
+    "count(DISTINCT id) FILTER (WHERE productcomponent = 'baseprice') AS open_base, "
+    "count(DISTINCT id) FILTER (WHERE productcomponent = 'workingprice') AS open_working "
+    "FROM o g GROUP BY productid"
+)
+
+REPLAYED_SNAPSHOTS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (WITH l AS (SELECT {_file_date_sql()} AS sd, {', '.join(columns(e))} FROM {t} "
+    f"WHERE regexp_matches(source_file, '^[0-9]{{8}}')), "
+    f"g AS (SELECT sd, {', '.join(columns(e))}, count(*) AS k FROM l GROUP BY ALL), "
+    "s AS (SELECT DISTINCT sd FROM l) "
+    f"SELECT '{e}' AS entity, a.sd AS snapshot_date, min(b.sd) AS same_as FROM s a JOIN s b ON b.sd < a.sd "
+    "WHERE NOT EXISTS (SELECT 1 FROM g x WHERE x.sd = a.sd AND NOT EXISTS (SELECT 1 FROM g y WHERE y.sd = b.sd AND y.k = x.k AND "
+    + " AND ".join(f"y.{c} IS NOT DISTINCT FROM x.{c}" for c in columns(e))
+    + ")) AND NOT EXISTS (SELECT 1 FROM g y WHERE y.sd = b.sd AND NOT EXISTS (SELECT 1 FROM g x WHERE x.sd = a.sd AND x.k = y.k AND "
+    + " AND ".join(f"y.{c} IS NOT DISTINCT FROM x.{c}" for c in columns(e))
+    + ")) GROUP BY a.sd)"
+    for e, t in _ENTITY_TABLES
+)
