@@ -27,6 +27,21 @@ def current_table(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     return current_from_history(read_history(spark, data_dir, entity), entity)
 
 
+def current_columns(spark: SparkSession, data_dir: str, entity: str, keep: list[str]) -> DataFrame:
+    """Distinct values of ``keep`` over the rows of the current table.
+
+    Equal to ``current_table(...).select(*keep).distinct()``, but the reduction
+    runs on ``id``, the version date and ``keep`` only, so wide text columns a
+    report never reads are neither hashed nor shuffled.
+    """
+    return current_slice(read_history(spark, data_dir, entity), keep)
+
+
+def current_slice(history: DataFrame, keep: list[str], key: str = "id", version: str = "modificationdate") -> DataFrame:
+    cols = list(dict.fromkeys([key, version, *keep]))
+    return latest_versions(history.select(*cols), cols, key, version).select(*keep).distinct()
+
+
 def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_table(spark, data_dir, "products")
 

@@ -13,7 +13,7 @@ from ..functions.text import with_city_key
 from ..operators.joins import broadcast_if_small
 from ..schemas import columns
 from ..sources.tables import read_history, read_load
-from .current import LATEST_CONTRACTS_SQL, LATEST_PRODUCTS_SQL, current_contracts, current_products
+from .current import LATEST_CONTRACTS_SQL, LATEST_PRODUCTS_SQL, current_columns, current_contracts, current_products
 
 IN_DELIVERY = "indelivery"
 CANCELLED = "cancelled"
@@ -48,7 +48,7 @@ def delivery_start_check(spark: SparkSession, data_dir: str, day: str = "2021-01
 
 def status_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct status values of the current contracts, NULL included."""
-    return current_contracts(spark, data_dir).select("status").distinct()
+    return current_columns(spark, data_dir, "contracts", ["status"])
 
 
 def contracts_starting_on(
@@ -66,7 +66,7 @@ def contracts_starting_on(
 def contracts_delivering_on_day(spark: SparkSession, data_dir: str, day: str = "2021-01-01") -> DataFrame:
     """Opt-in date-based variant: contracts actually delivering on ``day``, per energy; ids count once."""
     d = F.lit(day).cast("date")
-    rows = in_delivery(current_contracts(spark, data_dir)).where(
+    rows = in_delivery(current_columns(spark, data_dir, "contracts", ["id", "status", "startdate", "enddate", "energy"])).where(
         F.col("id").isNotNull()
         & (F.col("startdate") <= d)
         & (F.col("enddate").isNull() | (F.col("enddate") >= d))
@@ -76,7 +76,9 @@ def contracts_delivering_on_day(spark: SparkSession, data_dir: str, day: str = "
 
 def new_contracts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts created per calendar month and energy (distinct ids)."""
-    rows = current_contracts(spark, data_dir).where(F.col("id").isNotNull() & F.col("createdat").isNotNull())
+    rows = current_columns(spark, data_dir, "contracts", ["id", "createdat", "energy"]).where(
+        F.col("id").isNotNull() & F.col("createdat").isNotNull()
+    )
     return rows.groupBy(F.trunc("createdat", "month").alias("month"), "energy").agg(
         F.count_distinct("id").alias("contracts")
     )
@@ -84,7 +86,8 @@ def new_contracts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellations_by_reason_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled current contracts per month of filing and trimmed cancellation reason."""
-    rows = current_contracts(spark, data_dir).where(F.col("id").isNotNull() & (F.col("status") == CANCELLED))
+    keep = ["id", "status", "fillingdatecancellation", "cancellationreason"]
+    rows = current_columns(spark, data_dir, "contracts", keep).where(F.col("id").isNotNull() & (F.col("status") == CANCELLED))
     return rows.groupBy(
         F.trunc("fillingdatecancellation", "month").alias("month"),
         F.trim(F.col("cancellationreason")).alias("reason"),
@@ -93,12 +96,8 @@ def cancellations_by_reason_month(spark: SparkSession, data_dir: str) -> DataFra
 
 def contract_lifecycle_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean days from creation to start and from start to cancellation filing, per contract type."""
-    t = (
-        current_contracts(spark, data_dir)
-        .where(F.col("id").isNotNull())
-        .select("id", "type", "createdat", "startdate", "fillingdatecancellation", "status")
-        .distinct()
-    )
+    keep = ["id", "type", "createdat", "startdate", "fillingdatecancellation", "status"]
+    t = current_columns(spark, data_dir, "contracts", keep).where(F.col("id").isNotNull())
     to_start = F.datediff("startdate", "createdat")
     to_cancel = F.when(F.col("status") == CANCELLED, F.datediff("fillingdatecancellation", "startdate"))
     return t.groupBy("type").agg(
@@ -114,7 +113,9 @@ def consumption_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     Consumption sums usage over distinct (id, usage) pairs, so tied rows of an
     id with the same usage count once.
     """
-    rows = in_delivery(current_contracts(spark, data_dir)).where(F.col("id").isNotNull())
+    rows = in_delivery(current_columns(spark, data_dir, "contracts", ["id", "usage", "city", "status"])).where(
+        F.col("id").isNotNull()
+    )
     keyed = with_city_key(rows.select("id", "usage", "city"), "city")
     pairs = keyed.select("city_key", "id", "usage").distinct()
     return pairs.groupBy("city_key").agg(
@@ -168,8 +169,8 @@ def deleted_products_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     products = current_products(spark, data_dir).where(F.col("deleted") == 1).select(
         F.col("id").alias("product_id"), F.col("energy").alias("_pe")
     ).distinct()
-    contracts = in_delivery(current_contracts(spark, data_dir)).where(F.col("id").isNotNull()).select(
-        "id", "productid", "energy"
+    contracts = in_delivery(current_columns(spark, data_dir, "contracts", ["id", "productid", "energy", "status"])).where(
+        F.col("id").isNotNull()
     )
     joined = contracts.join(
         broadcast_if_small(products),
@@ -182,7 +183,7 @@ def deleted_products_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_by_contracts(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` products with the most distinct contracts in delivery; ties go to the smaller id."""
     counts = (
-        in_delivery(current_contracts(spark, data_dir))
+        in_delivery(current_columns(spark, data_dir, "contracts", ["id", "productid", "status"]))
         .where(F.col("id").isNotNull() & F.col("productid").isNotNull())
         .select("productid", "id")
         .distinct()
@@ -209,7 +210,7 @@ def energy_mismatch_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = products.where(F.col("energy").isNotNull()).select(
         F.col("id").alias("_eid"), F.col("energy").alias("_energy")
     ).distinct()
-    c = current_contracts(spark, data_dir).select("id", "productid", "energy").distinct()
+    c = current_columns(spark, data_dir, "contracts", ["id", "productid", "energy"])
     known = c.join(broadcast_if_small(ids), F.col("productid") == F.col("_pid"), "left_semi")
     mismatched = known.join(
         broadcast_if_small(pairs),
@@ -226,7 +227,9 @@ def orphan_product_references(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = current_products(spark, data_dir).select(F.col("id").alias("_pid")).where(F.col("_pid").isNotNull()).distinct()
     ids = broadcast_if_small(ids)
     refs = (
-        current_contracts(spark, data_dir).select(F.lit("contracts").alias("entity"), "id", "productid")
+        current_columns(spark, data_dir, "contracts", ["id", "productid"]).select(
+            F.lit("contracts").alias("entity"), "id", "productid"
+        )
         .unionByName(current_prices(spark, data_dir).select(F.lit("prices").alias("entity"), "id", "productid"))
         .where(F.col("productid").isNotNull())
         .distinct()

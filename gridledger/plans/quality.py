@@ -16,7 +16,7 @@ from ..operators.joins import broadcast_if_small
 from ..operators.pricing import open_prices, priced_cells, usage_lines
 from ..schemas import DELIVERED_COLUMN_COUNT, ENTITIES, HISTORY_TABLES, SOURCE_FILE, columns
 from ..sources.tables import read_history, read_load, read_loads, read_table
-from .current import current_contracts, current_prices, current_products, current_table
+from .current import current_columns, current_prices, current_products, current_table
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -232,7 +232,7 @@ def unpriced_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     is NULL) and ``incomplete_cell`` (none of the row's cells has both a
     working and a base line).
     """
-    contracts = current_contracts(spark, data_dir)
+    contracts = current_columns(spark, data_dir, "contracts", ["id", "createdat", "usage", "productid", "energy"])
     products = current_products(spark, data_dir)
     prices = current_prices(spark, data_dir)
     rows = contracts.where(F.col("id").isNotNull()).select("id", "createdat", "usage", "productid", "energy").distinct()

@@ -28,6 +28,7 @@ from .current import (
     LATEST_CONTRACTS_SQL,
     LATEST_PRICES_SQL,
     LATEST_PRODUCTS_SQL,
+    current_columns,
     current_contracts,
     current_prices,
     current_products,
@@ -52,9 +53,18 @@ def store_report(
     return read_current(spark, table_dir)
 
 
-def _currents(spark: SparkSession, data_dir: str):
+# Contract columns the priced lines read; the reduction runs on these alone.
+PRICED_CONTRACT_COLUMNS = ["id", "createdat", "usage", "productid", "energy"]
+
+
+def _currents(spark: SparkSession, data_dir: str, contract_columns: list[str] | None = PRICED_CONTRACT_COLUMNS):
+    contracts = (
+        current_contracts(spark, data_dir)
+        if contract_columns is None
+        else current_columns(spark, data_dir, "contracts", contract_columns)
+    )
     return (
-        current_contracts(spark, data_dir),
+        contracts,
         current_products(spark, data_dir),
         current_prices(spark, data_dir),
     )
@@ -135,7 +145,7 @@ def contract_product_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A contract row matching several product rows (ties) appears once per match.
     """
-    contracts, products, _ = _currents(spark, data_dir)
+    contracts, products, _ = _currents(spark, data_dir, contract_columns=None)
     p = products.select(F.col("id").alias("product_id"), "productcode", "productname")
     joined = contracts.join(broadcast_if_small(p), F.col("productid") == F.col("product_id"), "left")
     return joined.select(*columns("contracts"), "product_id", "productcode", "productname")
@@ -149,7 +159,7 @@ def price_as_of_contract_start(spark: SparkSession, data_dir: str) -> DataFrame:
     holding them. A product's price list is a dimension, so each key meets only
     its own product's few prices.
     """
-    contracts, products, prices = _currents(spark, data_dir)
+    contracts, products, prices = _currents(spark, data_dir, ["id", "productid", "energy", "startdate"])
     tuples = (
         contracts.where(F.col("id").isNotNull() & F.col("startdate").isNotNull())
         .select("id", "productid", "energy", "startdate")
