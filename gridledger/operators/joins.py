@@ -21,6 +21,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when its row count is within ``max_rows``; ``df`` unchanged otherwise."""
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, row_bound: int | None = None
+) -> DataFrame:
+    """``F.broadcast(df)`` when its row count is within ``max_rows``; ``df`` unchanged otherwise.
+
+    ``row_bound`` is a known upper bound on the rows of ``df`` (for example the
+    row count of the table it is reduced from, read from file metadata); when
+    it is within ``max_rows`` the check needs no job at all.
+    """
+    if row_bound is not None and row_bound <= max_rows:
+        return F.broadcast(df)
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -42,6 +42,8 @@ def priced_lines(
     prices: DataFrame,
     contract_columns: Sequence[str],
     match_energy: bool = True,
+    product_rows: int | None = None,
+    price_rows: int | None = None,
 ) -> DataFrame:
     """Contracts (only ``contract_columns`` kept) left-joined to products and then prices.
 
@@ -61,29 +63,38 @@ def priced_lines(
     cond = F.col("productid") == F.col("_product_id")
     if match_energy:
         cond = cond & (F.col("energy") == F.col("_product_energy"))
-    with_product = c.join(broadcast_if_small(p), cond, "left")
+    with_product = c.join(broadcast_if_small(p, row_bound=product_rows), cond, "left")
     pr = prices.select(
         F.col("productid").alias("_price_productid"), "pricecomponentid", "productcomponent", "price"
     )
     return with_product.join(
-        broadcast_if_small(pr), F.col("_product_id") == F.col("_price_productid"), "left"
+        broadcast_if_small(pr, row_bound=price_rows), F.col("_product_id") == F.col("_price_productid"), "left"
     )
 
 
 LINE_COLUMNS = ("createdat", "usage", "productcode", "productname", "pricecomponentid", "productcomponent", "price")
 
 
-def usage_lines(contracts: DataFrame, products: DataFrame, prices: DataFrame, open_only: bool = True) -> DataFrame:
-    """Distinct priced lines without contract id."""
+def usage_lines(
+    contracts: DataFrame, products: DataFrame, prices: DataFrame, open_only: bool = True, bounds: tuple | None = None
+) -> DataFrame:
+    """Distinct priced lines without contract id.
+
+    ``bounds`` optionally gives known upper bounds on the product and price rows.
+    """
     pr = open_prices(prices) if open_only else prices
-    lines = priced_lines(contracts, products, pr, ["createdat", "usage"])
+    lines = priced_lines(contracts, products, pr, ["createdat", "usage"], True, *(bounds or (None, None)))
     return lines.select(*LINE_COLUMNS).distinct()
 
 
-def contract_lines(contracts: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
+def contract_lines(
+    contracts: DataFrame, products: DataFrame, prices: DataFrame, bounds: tuple | None = None
+) -> DataFrame:
     """Distinct priced lines per contract, against open prices."""
     c = contracts.withColumnRenamed("id", "contractid")
-    lines = priced_lines(c, products, open_prices(prices), ["contractid", "createdat", "usage"])
+    lines = priced_lines(
+        c, products, open_prices(prices), ["contractid", "createdat", "usage"], True, *(bounds or (None, None))
+    )
     return lines.select("contractid", *LINE_COLUMNS).distinct()
 
 

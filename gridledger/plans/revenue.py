@@ -23,6 +23,7 @@ from ..operators.pricing import (
 )
 from ..schemas import columns
 from ..sinks.tables import read_current, replace_table
+from ..sources.tables import read_history
 from ..storage import table_location
 from .current import (
     LATEST_CONTRACTS_SQL,
@@ -70,13 +71,27 @@ def _currents(spark: SparkSession, data_dir: str, contract_columns: list[str] |
     )
 
 
-def priced_usage_lines_from(contracts: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
-    return usage_lines(contracts, products, prices, open_only=True)
+def dimension_bounds(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """Upper bounds on the current product and price rows: their history row counts.
+
+    A current table is a subset of its history's distinct rows, so the
+    history's count (read from Parquet footers, no shuffle) bounds it.
+    """
+    return (
+        read_history(spark, data_dir, "products").count(),
+        read_history(spark, data_dir, "prices").count(),
+    )
+
+
+def priced_usage_lines_from(
+    contracts: DataFrame, products: DataFrame, prices: DataFrame, bounds: tuple | None = None
+) -> DataFrame:
+    return usage_lines(contracts, products, prices, open_only=True, bounds=bounds)
 
 
 def priced_usage_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Distinct (createdat, usage, product, open price) lines; contracts sharing them collapse."""
-    lines = priced_usage_lines_from(*_currents(spark, data_dir))
+    lines = priced_usage_lines_from(*_currents(spark, data_dir), bounds=dimension_bounds(spark, data_dir))
     return store_report(spark, lines, data_dir, "priced_usage_lines", warehouse)
 
 
@@ -90,17 +105,20 @@ def revenue_by_product_day(spark: SparkSession, data_dir: str, warehouse: str |
     Contracts sharing a cell (creation date, usage, product name) count once,
     and products sharing a name merge.
     """
-    report = revenue_by_product_day_from(priced_usage_lines_from(*_currents(spark, data_dir)))
+    lines = priced_usage_lines_from(*_currents(spark, data_dir), bounds=dimension_bounds(spark, data_dir))
+    report = revenue_by_product_day_from(lines)
     return store_report(spark, report, data_dir, "revenue_by_product_day", warehouse)
 
 
-def priced_contract_lines_from(contracts: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
-    return contract_lines(contracts, products, prices)
+def priced_contract_lines_from(
+    contracts: DataFrame, products: DataFrame, prices: DataFrame, bounds: tuple | None = None
+) -> DataFrame:
+    return contract_lines(contracts, products, prices, bounds=bounds)
 
 
 def priced_contract_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Distinct priced lines per contract id against open prices."""
-    lines = priced_contract_lines_from(*_currents(spark, data_dir))
+    lines = priced_contract_lines_from(*_currents(spark, data_dir), bounds=dimension_bounds(spark, data_dir))
     return store_report(spark, lines, data_dir, "priced_contract_lines", warehouse)
 
 
@@ -115,7 +133,8 @@ def revenue_by_contract(
     contracts, products, prices = _currents(spark, data_dir)
     # createdat is part of every cell, so the date range can be applied before the joins.
     in_range = contracts.where(F.col("createdat").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
-    report = revenue_by_contract_from(priced_contract_lines_from(in_range, products, prices), lo, hi)
+    lines = priced_contract_lines_from(in_range, products, prices, bounds=dimension_bounds(spark, data_dir))
+    report = revenue_by_contract_from(lines, lo, hi)
     return store_report(spark, report, data_dir, "revenue_by_contract", warehouse)
 
 
@@ -130,14 +149,16 @@ def revenue_by_product_month_from(report: DataFrame) -> DataFrame:
 def revenue_by_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-day revenue report rolled up to the calendar month of contract creation."""
     return revenue_by_product_month_from(
-        revenue_by_product_day_from(priced_usage_lines_from(*_currents(spark, data_dir)))
+        revenue_by_product_day_from(
+            priced_usage_lines_from(*_currents(spark, data_dir), bounds=dimension_bounds(spark, data_dir))
+        )
     )
 
 
 def priced_lines_all_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like priced_usage_lines, but every current price joins, expired ones included."""
     contracts, products, prices = _currents(spark, data_dir)
-    return usage_lines(contracts, products, prices, open_only=False)
+    return usage_lines(contracts, products, prices, open_only=False, bounds=dimension_bounds(spark, data_dir))
 
 
 def contract_product_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,11 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, jpath)
 
 
+def write_marker(spark: SparkSession, path: str, text: str = "ok") -> None:
+    """Writes a small marker file atomically."""
+    _write_text(spark, path, text)
+
+
 def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the last completely written version of a replaced table, if any."""
     name = _read_text(spark, os.path.join(table_dir, POINTER))
