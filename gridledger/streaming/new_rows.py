@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.files import file_date
-from ..operators.compare import NEW_SIDE, PAIR_DATE, load_date_map, new_and_gone, side_counts
+from ..operators.compare import NEW_SIDE, PAIR_DATE, load_date_map, new_and_gone
 from ..schemas import SNAPSHOT_DATE, SOURCE_FILE, columns, current_schema, history_schema
 from ..sinks.tables import overwrite_partitions, path_exists
 
@@ -85,8 +85,13 @@ def start_new_rows_stream(
     checkpoint_dir: str,
     entity: str = "contracts",
     available_now: bool = True,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    stream = spark.readStream.schema(history_schema(entity)).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    """Starts the report stream; a batch may hold any number of files (all dates it touches are recomputed)."""
+    reader = spark.readStream.schema(history_schema(entity))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing_dir)
     writer = stream.writeStream.foreachBatch(
         lambda df, _batch_id: update_batch(df, state_dir, report_dir, entity)
     ).option("checkpointLocation", checkpoint_dir)
