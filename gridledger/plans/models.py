@@ -95,7 +95,7 @@ def cross_fitted_scores(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
         model = Pipeline(
             stages=[
                 _assembler(features),
-                GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=SEED),
+                GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=SEED),
             ]
         ).fit(train)
         scored.append(
@@ -128,7 +128,7 @@ def fit_usage_model(train: DataFrame):
     return Pipeline(
         stages=[
             _assembler(features),
-            GBTRegressor(labelCol="usage_target", featuresCol="features", maxIter=40, maxDepth=5, seed=SEED),
+            GBTRegressor(labelCol="usage_target", featuresCol="features", maxIter=20, maxDepth=5, seed=SEED),
         ]
     ).fit(train)
 
