@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import columns
-from ..sinks.export import export_dir_file, read_export, write_single_csv
+from ..sinks.export import export_folder, read_export, write_single_csv
 from ..storage import warehouse as warehouse_for
 from .current import current_table
 
@@ -13,10 +13,9 @@ from .current import current_table
 def export_current(
     spark: SparkSession, data_dir: str, entity: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Writes the current ``entity`` table to ``exports/<entity>.csv`` and returns the file read back."""
+    """Writes the current ``entity`` table as a new CSV export and returns the file read back."""
     root = warehouse or warehouse_for(spark, data_dir)
-    path = export_dir_file(root, f"current_{entity}")
-    write_single_csv(current_table(spark, data_dir, entity), path)
+    path = write_single_csv(current_table(spark, data_dir, entity), export_folder(root, f"current_{entity}"), entity)
     return read_export(spark, path, columns(entity))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ..functions.files import file_date
 from ..operators.versions import latest_versions, merge_into_current
 from ..schemas import SNAPSHOT_DATE, SOURCE_FILE, columns, current_schema, history_schema
-from ..sinks.tables import current_version_path, path_exists, read_current, replace_table
+from ..sinks.tables import current_version_path, has_version, read_current, replace_table
 from ..sources.tables import read_history, read_load, read_loads
 from ..storage import table_location
 
@@ -77,7 +77,7 @@ def incremental_latest_replay(spark: SparkSession, data_dir: str, warehouse: str
     previous = None
     for day in dates:
         step_dir = os.path.join(replay_dir, day.isoformat())
-        if path_exists(spark, os.path.join(step_dir, "_CURRENT")):
+        if has_version(spark, step_dir):
             previous = read_current(spark, step_dir, current_schema("contracts"))
             continue
         rows = loads.where(F.col(SNAPSHOT_DATE) == F.lit(day)).select(*CONTRACTS)

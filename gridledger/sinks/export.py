@@ -9,19 +9,22 @@ The rows are sorted and written in parallel, one ordered part per task
 (range partitioning on id keeps the parts in id order). The parts are then
 joined into the single export file in part order: a metadata-only ``concat``
 where the file system supports it, otherwise a streamed byte copy through the
-Hadoop file system API. The finished file replaces the previous export only
-once it is complete.
+Hadoop file system API. The finished file becomes the current export
+only once it is complete; earlier exports are left in place.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .tables import current_version_path, switch_version
+
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -57,36 +60,48 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def write_single_csv(df: DataFrame, target_file: str, order_by: str = "id") -> str:
-    """Writes ``df`` as one CSV file at ``target_file`` (replacing it), rows ascending by ``order_by``."""
+def write_single_csv(df: DataFrame, export_dir: str, name: str, order_by: str = "id") -> str:
+    """Writes ``df`` as one new CSV file in ``export_dir`` and makes it the current export.
+
+    Returns the path of the written file. Earlier exports stay where they are;
+    readers follow the folder's version pointer to the newest complete one.
+    """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
-    staging = f"{target_file}.parts-{uuid.uuid4().hex}"
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    staging = os.path.join(export_dir, f"_staging-{run}")
     rendered = df.orderBy(F.col(order_by).asc_nulls_first()).select(*export_columns(df))
-    rendered.write.mode("overwrite").options(**CSV_OPTIONS).option("header", "false").csv(staging)
+    rendered.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", "false").csv(staging)
 
     fs, staging_path = _fs(spark, staging)
     parts = sorted(
-        (str(s.getPath().getName()) for s in fs.listStatus(staging_path) if str(s.getPath().getName()).startswith("part-")),
+        str(s.getPath().getName()) for s in fs.listStatus(staging_path) if str(s.getPath().getName()).startswith("part-")
     )
-    tmp_file = jvm.org.apache.hadoop.fs.Path(f"{target_file}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp_file, True)
+    file_name = f"{name}-{run}.csv"
+    final_path = jvm.org.apache.hadoop.fs.Path(os.path.join(export_dir, file_name))
+    tmp_file = jvm.org.apache.hadoop.fs.Path(os.path.join(export_dir, f"{file_name}.tmp"))
+    out = fs.create(tmp_file, False)
     try:
         out.write(bytearray((",".join(df.columns) + "\n").encode("utf-8")))
-        for name in parts:
-            src = fs.open(jvm.org.apache.hadoop.fs.Path(staging_path, name))
+        for part in parts:
+            src = fs.open(jvm.org.apache.hadoop.fs.Path(staging_path, part))
             try:
                 jvm.org.apache.hadoop.io.IOUtils.copyBytes(src, out, 1 << 20, False)
             finally:
                 src.close()
     finally:
         out.close()
-    _, target_path = _fs(spark, target_file)
-    if fs.exists(target_path):
-        fs.delete(target_path, False)
-    fs.rename(tmp_file, target_path)
+    if not fs.rename(tmp_file, final_path):
+        raise OSError(f"could not publish {final_path}")
+    # The staging parts were written by this run and are no longer needed.
     fs.delete(staging_path, True)
-    return target_file
+    switch_version(spark, export_dir, file_name)
+    return str(final_path)
+
+
+def current_export(spark: SparkSession, export_dir: str) -> str | None:
+    """Path of the newest complete export in ``export_dir``."""
+    return current_version_path(spark, export_dir)
 
 
 def read_export(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
@@ -104,5 +119,5 @@ def read_export(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     )
 
 
-def export_dir_file(root: str, name: str) -> str:
-    return os.path.join(root, "exports", f"{name}.csv")
+def export_folder(root: str, name: str) -> str:
+    return os.path.join(root, "exports", name)

@@ -11,11 +11,14 @@ instead of duplicating it.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+# Version pointers are small files named ``_VERSION-<time>``; the greatest name wins.
+# A switch adds a new pointer and never rewrites or removes an old one.
+POINTER_PREFIX = "_VERSION-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,7 +49,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small file atomically: a temporary sibling renamed over the target."""
+    """Creates a small file atomically: written under a temporary name, then renamed into place."""
     fs, jpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + f".{uuid.uuid4().hex}.tmp")
@@ -55,22 +58,43 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    if not fs.rename(tmp, jpath):
+        raise OSError(f"could not publish {path}")
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "ok") -> None:
-    """Writes a small marker file atomically."""
+    """Writes a small marker file atomically (the path must not exist yet)."""
     _write_text(spark, path, text)
 
 
+def _pointer_name() -> str:
+    return f"{POINTER_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def switch_version(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Makes ``version`` (a folder or file name inside ``table_dir``) the one readers see."""
+    _write_text(spark, os.path.join(table_dir, _pointer_name()), version)
+
+
+def current_version_name(spark: SparkSession, table_dir: str) -> str | None:
+    fs, jpath = _fs(spark, table_dir)
+    if not fs.exists(jpath):
+        return None
+    names = [str(s.getPath().getName()) for s in fs.listStatus(jpath)]
+    pointers = sorted(n for n in names if n.startswith(POINTER_PREFIX) and not n.endswith(".tmp"))
+    return _read_text(spark, os.path.join(table_dir, pointers[-1])) if pointers else None
+
+
 def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the last completely written version of a replaced table, if any."""
-    name = _read_text(spark, os.path.join(table_dir, POINTER))
+    """Path of the last completely written version of a replaced table, if any."""
+    name = current_version_name(spark, table_dir)
     return os.path.join(table_dir, name) if name else None
 
 
+def has_version(spark: SparkSession, table_dir: str) -> bool:
+    return current_version_name(spark, table_dir) is not None
+
+
 def replace_table(
     df: DataFrame, table_dir: str, version: str | None = None, partition_by: list[str] | None = None
 ) -> str:
@@ -86,7 +110,7 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
-    _write_text(spark, os.path.join(table_dir, POINTER), name)
+    switch_version(spark, table_dir, name)
     return target
 
 

@@ -2,7 +2,6 @@
 
 import csv
 import datetime as dt
-import glob
 import os
 
 import pytest
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from gridledger.operators.versions import latest_versions, merge_into_current
 from gridledger.plans import current, exports, history, loads
 from gridledger.schemas import columns
+from gridledger.sinks.export import current_export
 from gridledger.sources.tables import read_history, read_load
 from oracle import normalize
 
@@ -49,7 +49,8 @@ def test_export_round_trip(spark, sf_small, warehouse):
         ]
     )
     assert normalize(back.collect()) == normalize(want.collect())
-    path = glob.glob(os.path.join(warehouse, "exports", "current_prices.csv"))[0]
+    path = current_export(spark, os.path.join(warehouse, "exports", "current_prices"))
+    path = path[len("file:"):] if path.startswith("file:") else path
     with open(path, newline="", encoding="utf-8") as fh:
         raw = fh.read()
     assert "\r" not in raw
