@@ -363,3 +363,27 @@ REPLAYED_SNAPSHOTS_SQL = " UNION ALL ".join(
     + ")) GROUP BY a.sd)"
     for e, t in _ENTITY_TABLES
 )
+
+UNPRICED_CONTRACTS_SQL = (
+    "WITH cp AS (" + _latest_sql_of("product_snapshots", "products") + "), "
+    "cr AS (" + _latest_sql_of("price_snapshots", "prices") + "), "
+    "cc AS (" + _latest_sql_of("contract_snapshots", "contracts") + "), "
+    "lines AS (SELECT DISTINCT a1.createdat, a1.usage, a1.productname, c.productcomponent FROM "
+    "(SELECT a.createdat, a.usage, b.id, b.productname FROM cc a LEFT JOIN cp b "
+    "ON a.productid = b.id AND a.energy = b.energy) a1 "
+    "LEFT JOIN (SELECT * FROM cr WHERE valid_until = DATE '9999-12-31') c ON a1.id = c.productid), "
+    "complete AS (SELECT createdat, usage, productname FROM lines GROUP BY ALL "
+    "HAVING count(*) FILTER (WHERE productcomponent = 'workingprice') > 0 "
+    "AND count(*) FILTER (WHERE productcomponent = 'baseprice') > 0), "
+    "r AS (SELECT DISTINCT id, createdat, usage, productid, energy FROM cc WHERE id IS NOT NULL), "
+    "reasons AS (SELECT id, CASE "
+    "WHEN NOT EXISTS (SELECT 1 FROM cp WHERE cp.id = r.productid AND cp.energy = r.energy) THEN 'no_product' "
+    "WHEN NOT EXISTS (SELECT 1 FROM cp JOIN cr ON cr.productid = cp.id WHERE cp.id = r.productid "
+    "AND cp.energy = r.energy AND cr.valid_until = DATE '9999-12-31') THEN 'no_open_price' "
+    "WHEN r.createdat IS NULL OR r.usage IS NULL OR NOT EXISTS (SELECT 1 FROM cp WHERE cp.id = r.productid "
+    "AND cp.energy = r.energy AND cp.productname IS NOT NULL) THEN 'null_cell' "
+    "WHEN NOT EXISTS (SELECT 1 FROM cp JOIN complete c ON c.productname = cp.productname WHERE cp.id = r.productid "
+    "AND cp.energy = r.energy AND c.createdat = r.createdat AND c.usage = r.usage) THEN 'incomplete_cell' "
+    "END AS reason FROM r) "
+    "SELECT DISTINCT id, reason FROM reasons WHERE reason IS NOT NULL"
+)

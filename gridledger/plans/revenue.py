@@ -283,3 +283,15 @@ WHERE createdat >= DATE '2020-10-01' AND createdat <= DATE '2021-01-01'
 GROUP BY 1, 2
 """
 )
+
+PRICE_AS_OF_CONTRACT_START_SQL = _CURRENT_CTES + """,
+t AS (SELECT DISTINCT id, productid, energy, startdate FROM cc WHERE id IS NOT NULL AND startdate IS NOT NULL)
+SELECT t.id, t.productid, t.energy, t.startdate,
+  (SELECT avg(price)::DOUBLE FROM cr WHERE cr.productcomponent = 'baseprice' AND cr.valid_from <= t.startdate
+     AND t.startdate <= cr.valid_until
+     AND EXISTS (SELECT 1 FROM cp WHERE cp.id = cr.productid AND cp.id = t.productid AND cp.energy = t.energy)) AS baseprice,
+  (SELECT avg(price)::DOUBLE FROM cr WHERE cr.productcomponent = 'workingprice' AND cr.valid_from <= t.startdate
+     AND t.startdate <= cr.valid_until
+     AND EXISTS (SELECT 1 FROM cp WHERE cp.id = cr.productid AND cp.id = t.productid AND cp.energy = t.energy)) AS workingprice
+FROM t
+"""
