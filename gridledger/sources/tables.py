@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.files import file_date
-from ..schemas import HISTORY_TABLES, SNAPSHOT_DATE, SOURCE_FILE, columns
+from ..schemas import HISTORY_TABLES, SNAPSHOT_DATE, SOURCE_FILE, columns, history_schema
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,8 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    """History rows of an entity: stored columns plus ``source_file``."""
-    df = read_table(spark, data_dir, HISTORY_TABLES[entity])
+    """History rows of an entity: stored columns plus ``source_file``.
+
+    The schema is given, not inferred, so no file footers are read to plan a
+    query; Parquet binds the columns by name.
+    """
+    df = spark.read.schema(history_schema(entity)).parquet(table_path(data_dir, HISTORY_TABLES[entity]))
     return df.select(*columns(entity), SOURCE_FILE)
 
 
