@@ -173,3 +173,16 @@ def revenue_per_contract(lines: DataFrame, lo: str, hi: str) -> DataFrame:
     return cells.groupBy("contractid", "createdat").agg(
         F.avg(tariff_revenue(F.col("baseprice"), F.col("workingprice"), F.col("usage"))).cast("double").alias("revenue")
     )
+
+
+# Presentation order of the revenue reports (NULLs last, as analysts read them).
+REPORT_ORDER = {
+    "revenue_by_product_day": ("createdat", "productname"),
+    "revenue_by_contract": ("contractid", "createdat"),
+    "revenue_by_product_month": ("month", "productname"),
+}
+
+
+def sort_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sorts a report ascending by ``keys`` with NULLs last; a range-partitioned sort, for presentation only."""
+    return report.orderBy(*[F.asc_nulls_last(k) for k in keys])

@@ -72,3 +72,11 @@ def test_snapshot_diff_indicator_multiplicities(spark, folder):
         tags[r.merge] = tags.get(r.merge, 0) + 1
     # Contract 4 appears twice in B and once in A: 2 x 1 'both' rows.
     assert tags == {"both": 5, "left_only": 5, "right_only": 2}
+
+
+def test_sorted_report_puts_nulls_last(spark):
+    from gridledger.operators.pricing import sort_report
+
+    df = spark.createDataFrame([(2, "b"), (None, "a"), (1, None), (1, "a")], "createdat int, productname string")
+    rows = [tuple(r) for r in sort_report(df, ["createdat", "productname"]).collect()]
+    assert rows == [(1, "a"), (1, None), (2, "b"), (None, "a")]
