@@ -90,3 +90,41 @@ def test_merge_twice_changes_nothing(spark, sf_small, warehouse):
     once = history.merge_snapshot_into_current(spark, sf_small, warehouse=warehouse).collect()
     twice = history.merge_snapshot_into_current(spark, sf_small, warehouse=warehouse).collect()
     assert normalize(once) == normalize(twice)
+
+
+def test_version_history_extends_with_a_later_load(spark, sf_small):
+    from gridledger.sources.tables import read_loads
+
+    loads_df = read_loads(spark, sf_small, "contracts")
+    last = loads_df.agg(F.max("snapshot_date")).first()[0]
+    earlier = history.version_history_from(loads_df.where(F.col("snapshot_date") < F.lit(last)))
+    extended = history.extend_version_history(earlier, loads_df.where(F.col("snapshot_date") == F.lit(last)), last.isoformat())
+    full = history.version_history_from(loads_df)
+    assert normalize(extended.collect()) == normalize(full.collect())
+
+
+def test_file_with_bad_header_is_not_loaded(spark, warehouse):
+    import tempfile as tf
+
+    from gridledger.plans.loads import load_entity_day, read_stored_history
+
+    folder = tf.mkdtemp(prefix="gridledger-badheader-")
+    # Made-up delivered lines: one good prices file and one whose header names an unknown column.
+    header = '"id";"productid";"pricecomponentid";"productcomponent";"price";"unit";"valid_from";"valid_until";"modificationdate"'
+    good = '1;1000;1;"baseprice";12.5;"€/year";"2019-01-01";"9999-12-31";"2020-01-01"'
+    lines = [
+        ("20210201220054_prices.csv", 1, header),
+        ("20210201220054_prices.csv", 2, good),
+        ("20210201230000_prices.csv", 1, header.replace('"unit"', '"currency"')),
+        ("20210201230000_prices.csv", 2, good),
+    ]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").write.parquet(
+        os.path.join(folder, "snapshot_lines.parquet")
+    )
+    spark.createDataFrame([], "id bigint, productid int, pricecomponentid int, productcomponent string, price decimal(38,10), unit string, valid_from date, valid_until date, modificationdate date, source_file string").write.parquet(
+        os.path.join(folder, "price_snapshots.parquet")
+    )
+    path, loaded, rejected = load_entity_day(spark, folder, "prices", "2021-02-01", warehouse)
+    assert (loaded, rejected) == (1, 0)
+    files = {r.source_file for r in read_stored_history(spark, path, "prices").collect()}
+    assert files == {"20210201220054_prices.csv"}
