@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+
 
 def latest_versions(
     rows: DataFrame,
@@ -46,12 +48,26 @@ def merge_into_current(
     value_columns: Sequence[str],
     key: str = "id",
     version: str = "modificationdate",
+    max_broadcast_ids: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Folds new rows into an existing current table.
 
     Because the reduction keeps exactly the rows at the greatest date, applying
     it to ``current ∪ new`` equals applying it to the whole history: rows the
     current table had already dropped can never come back as maxima.
+
+    When the new rows name few ids (a single delivered file, say), only those
+    ids are reduced again: the rest of the current table passes through a
+    broadcast anti join, with no shuffle of the table at all. When they name
+    many (a whole monthly load), the union is reduced in one pass.
     """
     cols = list(value_columns)
-    return latest_versions(current.select(*cols).unionByName(new_rows.select(*cols)), cols, key, version)
+    new = new_rows.select(*cols).where(F.col(key).isNotNull() & F.col(version).isNotNull())
+    existing = current.select(*cols)
+    touched = new.select(key).distinct()
+    if not fits_broadcast(touched, max_broadcast_ids):
+        return latest_versions(existing.unionByName(new), cols, key, version)
+    touched = F.broadcast(touched)
+    untouched = existing.join(touched, key, "left_anti")
+    revisited = existing.join(touched, key, "left_semi").unionByName(new)
+    return untouched.unionByName(latest_versions(revisited, cols, key, version))
