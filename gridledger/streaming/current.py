@@ -4,9 +4,9 @@ Each landed file holds the history rows of one delivered file. Every
 micro-batch folds its rows into the stored current table with the same rule as
 the batch job, ``latest(current ∪ batch)``, which is exact because the rule is
 idempotent; only the ids the file names are reduced again, the rest of the
-table is carried over without a shuffle. The new table is written as a fresh version folder and the table's
-pointer is switched only after the write finished, so readers never see a
-half-written table, a replayed batch produces the same table again, and the
+table is carried over without a shuffle. The new table is written as a fresh
+version folder and the table's pointer is switched only after the write
+finished, so readers never see a half-written table, a replayed batch produces the same table again, and the
 state is the stored table itself (no watermark, no state expiry: a row dated
 long ago still competes on its date).
 """
