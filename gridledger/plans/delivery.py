@@ -6,14 +6,21 @@ exactly: ``'InDelivery'`` or ``'indelivery '`` are not in delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import with_city_key
 from ..operators.joins import broadcast_if_small
 from ..schemas import columns
 from ..sources.tables import read_history, read_load
-from .current import LATEST_CONTRACTS_SQL, LATEST_PRODUCTS_SQL, current_columns, current_contracts, current_products
+from .current import (
+    LATEST_CONTRACTS_SQL,
+    LATEST_PRODUCTS_SQL,
+    current_columns,
+    current_contracts,
+    current_prices,
+    current_products,
+)
 
 IN_DELIVERY = "indelivery"
 CANCELLED = "cancelled"
@@ -194,8 +201,6 @@ def top_products_by_contracts(spark: SparkSession, data_dir: str, top: int = 10)
     names = current_products(spark, data_dir).groupBy(F.col("id").alias("_pid")).agg(
         F.min("productname").alias("productname")
     )
-    from pyspark.sql import Window
-
     ranked = leaders.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("contracts").desc(), F.col("productid").asc()))
     )
@@ -222,8 +227,6 @@ def energy_mismatch_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_product_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current contracts and prices naming a product id that no current product has."""
-    from .current import current_prices
-
     ids = current_products(spark, data_dir).select(F.col("id").alias("_pid")).where(F.col("_pid").isNotNull()).distinct()
     ids = broadcast_if_small(ids)
     refs = (
