@@ -61,11 +61,16 @@ def current_table_dir(spark: SparkSession, data_dir: str, entity: str, warehouse
 
 
 def store_current(
-    spark: SparkSession, current: DataFrame, data_dir: str, entity: str, warehouse: str | None = None
+    spark: SparkSession,
+    current: DataFrame,
+    data_dir: str,
+    entity: str,
+    warehouse: str | None = None,
+    version: str | None = None,
 ) -> DataFrame:
     """Replaces the stored current table of ``entity`` and returns what was stored."""
     table_dir = current_table_dir(spark, data_dir, entity, warehouse)
-    replace_table(current.select(*columns(entity)), table_dir)
+    replace_table(current.select(*columns(entity)), table_dir, version=version)
     return read_current(spark, table_dir, current_schema(entity))
 
 

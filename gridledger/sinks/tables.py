@@ -10,6 +10,7 @@ instead of duplicating it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -91,6 +92,28 @@ def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
     return os.path.join(table_dir, name) if name else None
 
 
+def folder_fingerprint(spark: SparkSession, path: str) -> str:
+    """Digest of every data file under ``path`` (relative name and size), from the file listing only.
+
+    Writes always add files under new names, so any change to the folder's
+    data changes the digest.
+    """
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return "empty"
+    root = str(fs.makeQualified(jpath).toString())
+    entries = []
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        name = str(status.getPath().toString())[len(root) :]
+        base = name.rsplit("/", 1)[-1]
+        if base.startswith(("_", ".")):
+            continue
+        entries.append(f"{name}:{status.getLen()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
+
+
 def has_version(spark: SparkSession, table_dir: str) -> bool:
     return current_version_name(spark, table_dir) is not None
 

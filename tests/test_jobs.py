@@ -128,3 +128,43 @@ def test_file_with_bad_header_is_not_loaded(spark, warehouse):
     assert (loaded, rejected) == (1, 0)
     files = {r.source_file for r in read_stored_history(spark, path, "prices").collect()}
     assert files == {"20210201220054_prices.csv"}
+
+
+def test_monthly_load_folds_a_new_day_into_last_months_table(spark, sf_small, warehouse, monkeypatch):
+    import tempfile as tf
+
+    from gridledger.plans import loads as loads_module
+    from gridledger.plans.current import current_from_history, current_table_dir
+    from gridledger.sinks.tables import current_version_name, read_current
+
+    folder = tf.mkdtemp(prefix="gridledger-twodays-")
+    for name in ("product_snapshots", "price_snapshots", "contract_snapshots"):
+        spark.read.parquet(os.path.join(sf_small, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    lines = spark.read.parquet(os.path.join(sf_small, "snapshot_lines.parquet"))
+    # A made-up second delivery day: the same files a month later, with every contract cancelled.
+    later = lines.select(
+        F.regexp_replace("file_name", "^20210201", "20210301").alias("file_name"),
+        "line_no",
+        F.regexp_replace("line", '"indelivery"', '"cancelled"').alias("line"),
+    )
+    lines.unionByName(later).write.parquet(os.path.join(folder, "snapshot_lines.parquet"))
+
+    loads_module.monthly_load(spark, folder, run_date="2021-02-01", warehouse=warehouse).collect()
+    table_dir = current_table_dir(spark, folder, "contracts", warehouse)
+    assert current_version_name(spark, table_dir).startswith("through-2021-02-01-")
+
+    calls = []
+    original = loads_module.current_from_history
+
+    def counting(history, entity):
+        calls.append(entity)
+        return original(history, entity)
+
+    monkeypatch.setattr(loads_module, "current_from_history", counting)
+    loads_module.monthly_load(spark, folder, run_date="2021-03-01", warehouse=warehouse).collect()
+    assert calls == []
+    for entity in ("products", "prices", "contracts"):
+        stored = read_current(spark, current_table_dir(spark, folder, entity, warehouse))
+        history_path = os.path.join(warehouse, "history", entity)
+        full = current_from_history(loads_module.read_stored_history(spark, history_path, entity), entity)
+        assert normalize(stored.collect()) == normalize(full.collect())
