@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import columns
+from ..schemas import ENTITY_COLUMNS, columns
 from ..sinks.export import export_folder, read_export, write_single_csv
 from ..storage import warehouse as warehouse_for
-from .current import current_table
+from .current import _latest_sql, current_table
 
 
 def export_current(
@@ -29,3 +29,15 @@ def export_current_prices(spark: SparkSession, data_dir: str, warehouse: str | N
 
 def export_current_contracts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     return export_current(spark, data_dir, "contracts", warehouse)
+
+
+def _export_sql(entity: str) -> str:
+    table = {"products": "product_snapshots", "prices": "price_snapshots", "contracts": "contract_snapshots"}[entity]
+    cols = ", ".join(f"CAST({name} AS VARCHAR) AS {name}" for name, _ in ENTITY_COLUMNS[entity])
+    return f"SELECT {cols} FROM ({_latest_sql(table, columns(entity))})"
+
+
+# Reference SQL (DuckDB): the current table rendered as text, as the export file holds it.
+EXPORT_CURRENT_PRODUCTS_SQL = _export_sql("products")
+EXPORT_CURRENT_PRICES_SQL = _export_sql("prices")
+EXPORT_CURRENT_CONTRACTS_SQL = _export_sql("contracts")

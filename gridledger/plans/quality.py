@@ -14,7 +14,7 @@ from ..functions.files import file_date
 from ..operators.compare import row_fingerprint
 from ..operators.joins import broadcast_if_small
 from ..operators.pricing import open_prices, priced_cells, usage_lines
-from ..schemas import DELIVERED_COLUMN_COUNT, ENTITIES, HISTORY_TABLES, SOURCE_FILE, columns
+from ..schemas import DELIVERED_COLUMN_COUNT, ENTITIES, ENTITY_COLUMNS, HISTORY_TABLES, SOURCE_FILE, columns
 from ..sources.tables import read_history, read_load, read_loads, read_table
 from .current import current_columns, current_prices, current_products, current_table
 
@@ -387,3 +387,16 @@ UNPRICED_CONTRACTS_SQL = (
     "END AS reason FROM r) "
     "SELECT DISTINCT id, reason FROM reasons WHERE reason IS NOT NULL"
 )
+
+
+def _profile_sql(entity: str, table: str) -> str:
+    fields = [(name, t.simpleString()) for name, t in ENTITY_COLUMNS[entity]] + [(SOURCE_FILE, "string")]
+    parts = [
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS data_type, "
+        f"count({name}) AS non_null, count(*) AS row_count FROM {table}"
+        for name, kind in fields
+    ]
+    return " UNION ALL ".join(parts)
+
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(_profile_sql(e, t) for e, t in _ENTITY_TABLES)
