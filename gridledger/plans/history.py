@@ -165,3 +165,14 @@ CONTRACT_VERSION_HISTORY_SQL = (
     "FROM (SELECT *, strptime(substr(source_file, 1, 8), '%Y%m%d')::DATE AS d FROM contract_snapshots "
     "WHERE id IS NOT NULL) GROUP BY ALL"
 )
+
+INCREMENTAL_LATEST_REPLAY_SQL = (
+    "WITH h AS (SELECT *, strptime(substr(source_file, 1, 8), '%Y%m%d')::DATE AS sd FROM contract_snapshots "
+    "WHERE regexp_matches(source_file, '^[0-9]{8}')), "
+    "d AS (SELECT DISTINCT sd AS d FROM h), "
+    "x AS (SELECT d.d, " + ", ".join(f"h.{c}" for c in CONTRACTS) + " FROM d JOIN h ON h.sd <= d.d "
+    "WHERE h.id IS NOT NULL AND h.modificationdate IS NOT NULL), "
+    "m AS (SELECT d, id, max(modificationdate) AS md FROM x GROUP BY d, id) "
+    "SELECT d AS snapshot_date, count(*) AS current_rows FROM (SELECT DISTINCT x.* FROM x JOIN m "
+    "ON x.d = m.d AND x.id = m.id AND x.modificationdate = m.md) GROUP BY d"
+)

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from ..storage import warehouse as warehouse_for
 from .current import current_table, store_current
-from .delivery import contracts_in_delivery_from
+from .delivery import CONTRACTS_IN_DELIVERY_SQL, contracts_in_delivery_from
 from .revenue import (
+    PRICED_CONTRACT_LINES_SQL,
+    PRICED_USAGE_LINES_SQL,
     REPORT_HI,
     REPORT_LO,
+    REVENUE_BY_CONTRACT_SQL,
+    REVENUE_BY_PRODUCT_DAY_SQL,
     priced_contract_lines_from,
     priced_usage_lines_from,
     revenue_by_contract_from,
@@ -54,3 +58,16 @@ def monthly_reports(spark: SparkSession, data_dir: str, warehouse: str | None =
         one = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+# Reference SQL (DuckDB): row counts of the five reports.
+MONTHLY_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, count(*) AS row_count FROM ({sql})"
+    for name, sql in (
+        ("priced_usage_lines", PRICED_USAGE_LINES_SQL),
+        ("revenue_by_product_day", REVENUE_BY_PRODUCT_DAY_SQL),
+        ("priced_contract_lines", PRICED_CONTRACT_LINES_SQL),
+        ("revenue_by_contract", REVENUE_BY_CONTRACT_SQL),
+        ("contracts_in_delivery", CONTRACTS_IN_DELIVERY_SQL),
+    )
+)
