@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.files import file_date
 from ..operators.compare import NEW_SIDE, PAIR_DATE, load_date_map, new_and_gone
+from ..operators.joins import broadcast_if_small
 from ..schemas import SNAPSHOT_DATE, SOURCE_FILE, columns, current_schema, history_schema
 from ..sinks.tables import overwrite_partitions, path_exists
 
@@ -54,10 +55,12 @@ def update_batch(batch: DataFrame, state_dir: str, report_dir: str, entity: str
     pair_dates = touched_map.select(F.col("_map_date").alias("_p")).union(
         touched_map.where(F.col("next_date").isNotNull()).select(F.col("next_date").alias("_p"))
     ).distinct()
-    affected = dates.join(F.broadcast(pair_dates), F.col("_map_date") == F.col("_p"), "left_semi").where(
-        F.col("prev_date").isNotNull()
-    )
-    affected = F.broadcast(affected)
+    # Each touched date affects itself and the next load: at most twice as many dates as touched.
+    bound = 2 * len(touched)
+    affected = dates.join(
+        broadcast_if_small(pair_dates, row_bound=bound), F.col("_map_date") == F.col("_p"), "left_semi"
+    ).where(F.col("prev_date").isNotNull())
+    affected = broadcast_if_small(affected, row_bound=bound)
     new_side = state.join(affected, F.col(SNAPSHOT_DATE) == F.col("_map_date")).select(
         F.col(SNAPSHOT_DATE).alias(PAIR_DATE), *cols, F.col("_copies"), F.lit(1).alias(NEW_SIDE)
     )
