@@ -63,11 +63,6 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "ok") -> None:
-    """Writes a small marker file atomically (the path must not exist yet)."""
-    _write_text(spark, path, text)
-
-
 def _pointer_name() -> str:
     return f"{POINTER_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 

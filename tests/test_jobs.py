@@ -165,6 +165,6 @@ def test_monthly_load_folds_a_new_day_into_last_months_table(spark, sf_small, wa
     assert calls == []
     for entity in ("products", "prices", "contracts"):
         stored = read_current(spark, current_table_dir(spark, folder, entity, warehouse))
-        history_path = os.path.join(warehouse, "history", entity)
+        history_path = loads_module.history_location(spark, warehouse, entity)
         full = current_from_history(loads_module.read_stored_history(spark, history_path, entity), entity)
         assert normalize(stored.collect()) == normalize(full.collect())
