@@ -17,7 +17,7 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 from gridledger.llm.buffers import process_store
 
 #: Chunks kept by a worker before it starts afresh; bounds its memory.
-MEMORY = 1_000_000
+MEMORY = 500_000
 # Chunks of common letters, digits and signs fall apart into these pieces. Others
 # (apostrophes, "<" of special tokens, rarer letters) go to the tokenizer whole.
 _PIECES = re.compile(r"[A-Za-zÀ-ÖØ-öø-ħĲ-ň]+|[0-9]|[!-&(-/:;=-@\[-`{-~]+")
