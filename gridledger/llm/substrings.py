@@ -25,6 +25,7 @@ from gridledger.llm.buffers import Words, joined, slices, text_bytes, window_has
 from gridledger.llm.scratch import Scratch
 
 ANCHOR_WORDS = 4
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _windows(batch: pa.RecordBatch, window: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,6 +45,9 @@ def _windows(batch: pa.RecordBatch, window: int) -> tuple[Words, np.ndarray, np.
 
 
 def _rows(ids: pa.Array, text: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """A row for each value that a text has, however often it has it."""
+    _, once = np.unique(values + text.astype(np.uint64) * _SPREAD, return_index=True)
+    text, values = text[once], values[once]
     return pa.record_batch([ids.take(pa.array(text)), pa.array(values.view(np.int64))], names=["doc_id", "hash"])
 
 
@@ -68,8 +72,7 @@ def _listed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _among(text: np.ndarray, values: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """Which windows have their value in the list beside their own text."""
     owner, listed = _listed(batch)
-    spread = np.uint64(0x9E3779B97F4A7C15)
-    return (text >= 0) & np.isin(values + text.astype(np.uint64) * spread, listed + owner.astype(np.uint64) * spread)
+    return (text >= 0) & np.isin(values + text.astype(np.uint64) * _SPREAD, listed + owner.astype(np.uint64) * _SPREAD)
 
 
 def _repeatable(window: int):
@@ -85,10 +88,14 @@ def _repeatable(window: int):
 def _shared(rows: DataFrame, scratch: Scratch, later: bool) -> DataFrame:
     """For each document the hashes that others have too; with ``later``, only those that a smaller id has."""
     ends = rows.groupBy("hash").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
-    kept = rows.join(ends.where("_first < _last"), "hash")
+    # Stored first, so that the join deals out both sides itself and can split a hash that very many documents have.
+    repeated = scratch.save(ends.where("_first < _last"))
+    kept = rows.join(repeated, "hash")
     if later:
         kept = kept.where("doc_id > _first")
-    return scratch.save(kept.groupBy("doc_id").agg(F.collect_set("hash").alias("hashes")))
+    found = scratch.save(kept.groupBy("doc_id").agg(F.collect_set("hash").alias("hashes")))
+    scratch.drop(repeated)
+    return found
 
 
 def _cut(window: int):
