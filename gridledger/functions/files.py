@@ -24,11 +24,6 @@ def file_date(name) -> Column:
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
-def file_date_stamp(day) -> Column:
-    """The yyyyMMdd stamp that starts the names of a day's files."""
-    return F.date_format(_col(day), "yyyyMMdd")
-
-
 def starts_with_date(name, day: str) -> Column:
     """True for file names of the given ISO day (names starting with its yyyyMMdd)."""
     return _col(name).startswith(day.replace("-", ""))

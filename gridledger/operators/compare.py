@@ -19,8 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small
-
 NEW_SIDE = "_is_new"
 PAIR_DATE = "pair_date"
 
@@ -40,14 +38,19 @@ def load_date_map(loads: DataFrame, date_col: str = "snapshot_date") -> DataFram
     )
 
 
-def paired_loads(loads: DataFrame, value_columns: Sequence[str], date_col: str = "snapshot_date") -> DataFrame:
+def paired_loads(
+    loads: DataFrame, value_columns: Sequence[str], date_col: str = "snapshot_date", all_loads: DataFrame | None = None
+) -> DataFrame:
     """Rows tagged with the comparison they belong to.
 
     Output columns: ``pair_date`` (the later load of a compared pair),
     ``_is_new`` (1 for rows of the later load, 0 for rows of the earlier one)
-    and the value columns. The earliest load appears only as an old side.
+    and the value columns. The earliest load appears only as an old side. When
+    ``loads`` has been filtered, ``all_loads`` gives the rows whose dates count,
+    so that a load without any row left is still a load.
     """
-    dates = broadcast_if_small(load_date_map(loads, date_col))
+    # One row for each month, so always small.
+    dates = F.broadcast(load_date_map(loads if all_loads is None else all_loads, date_col))
     tagged = loads.join(dates, F.col(date_col) == F.col("_map_date"), "inner")
     sides = F.array(
         F.struct(F.when(F.col("prev_date").isNotNull(), F.col(date_col)).alias("d"), F.lit(1).alias("n")),

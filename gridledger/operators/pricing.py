@@ -26,10 +26,6 @@ CELL = ("createdat", "usage", "productname")
 WORKING = "workingprice"
 BASE = "baseprice"
 
-# Price type used in revenue arithmetic: 14 integer digits keep real prices exact,
-# and leave room for mean (scale 14) times usage without falling below scale 12.
-PRICE_MATH_TYPE = "decimal(24,10)"
-
 
 def open_prices(prices: DataFrame) -> DataFrame:
     """Prices whose validity is open-ended (valid_until = 9999-12-31), whatever they start on."""
@@ -99,7 +95,8 @@ def contract_lines(
 
 
 def _price() -> Column:
-    return F.col("price").cast(PRICE_MATH_TYPE)
+    """The price in floating point, which holds every price that can be loaded."""
+    return F.col("price").cast("double")
 
 
 def _cell_present() -> Column:

@@ -87,18 +87,3 @@ def latest_prices(spark: SparkSession, data_dir: str, warehouse: str | None = No
 def latest_contracts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuilds and stores the current contracts table; status is not looked at."""
     return store_current(spark, current_contracts(spark, data_dir), data_dir, "contracts", warehouse)
-
-
-def _latest_sql(table: str, cols: list[str]) -> str:
-    select = ", ".join(f"a.{c}" for c in cols)
-    return (
-        f"SELECT DISTINCT {select} FROM {table} a JOIN "
-        f"(SELECT id, max(modificationdate) AS maxd FROM {table} WHERE id IS NOT NULL GROUP BY id) b "
-        f"ON a.id = b.id AND a.modificationdate = b.maxd"
-    )
-
-
-# Reference SQL (DuckDB) for the current tables: join of each row to its id's greatest date.
-LATEST_PRODUCTS_SQL = _latest_sql("product_snapshots", columns("products"))
-LATEST_PRICES_SQL = _latest_sql("price_snapshots", columns("prices"))
-LATEST_CONTRACTS_SQL = _latest_sql("contract_snapshots", columns("contracts"))

@@ -14,8 +14,6 @@ from ..operators.joins import broadcast_if_small
 from ..schemas import columns
 from ..sources.tables import read_history, read_load
 from .current import (
-    LATEST_CONTRACTS_SQL,
-    LATEST_PRODUCTS_SQL,
     current_columns,
     current_contracts,
     current_prices,
@@ -97,7 +95,7 @@ def cancellations_by_reason_month(spark: SparkSession, data_dir: str) -> DataFra
     rows = current_columns(spark, data_dir, "contracts", keep).where(F.col("id").isNotNull() & (F.col("status") == CANCELLED))
     return rows.groupBy(
         F.trunc("fillingdatecancellation", "month").alias("month"),
-        F.trim(F.col("cancellationreason")).alias("reason"),
+        F.regexp_replace("cancellationreason", r"^\s+|\s+$", "").alias("reason"),
     ).agg(F.count_distinct("id").alias("contracts"))
 
 
@@ -240,105 +238,17 @@ def orphan_product_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return refs.join(ids, F.col("productid") == F.col("_pid"), "left_anti")
 
 
-# Reference SQL (DuckDB) for the simpler delivery questions.
-CONTRACTS_IN_DELIVERY_SQL = (
-    "SELECT count(*) AS in_delivery FROM (" + LATEST_CONTRACTS_SQL + ") c WHERE status = 'indelivery'"
-)
-
-DELIVERY_START_CHECK_SQL = (
-    "SELECT *, CASE WHEN startdate = DATE '2021-01-01' THEN 'on' ELSE 'after' END AS start_check FROM ("
-    + LATEST_CONTRACTS_SQL
-    + ") c WHERE status = 'indelivery' AND startdate >= DATE '2021-01-01'"
-)
-
-STATUS_DOMAIN_SQL = "SELECT DISTINCT status FROM (" + LATEST_CONTRACTS_SQL + ") c"
-
 CONTRACTS_STARTING_ON_SQL = """
 SELECT CAST(count(DISTINCT id) + max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS ids_starting
 FROM contract_snapshots WHERE source_file LIKE '20210101%' AND startdate = DATE '2021-01-01'
 """
 
-CONTRACTS_DELIVERING_ON_DAY_SQL = (
-    "SELECT energy, count(DISTINCT id) AS contracts FROM (" + LATEST_CONTRACTS_SQL + ") c "
-    "WHERE id IS NOT NULL AND status = 'indelivery' AND startdate <= DATE '2021-01-01' "
-    "AND (enddate IS NULL OR enddate >= DATE '2021-01-01') GROUP BY energy"
-)
-
-NEW_CONTRACTS_BY_MONTH_SQL = (
-    "SELECT date_trunc('month', createdat)::DATE AS month, energy, count(DISTINCT id) AS contracts FROM ("
-    + LATEST_CONTRACTS_SQL
-    + ") c WHERE id IS NOT NULL AND createdat IS NOT NULL GROUP BY 1, 2"
-)
-
-CANCELLATIONS_BY_REASON_MONTH_SQL = (
-    "SELECT date_trunc('month', fillingdatecancellation)::DATE AS month, trim(cancellationreason) AS reason, "
-    "count(DISTINCT id) AS contracts FROM (" + LATEST_CONTRACTS_SQL + ") c "
-    "WHERE id IS NOT NULL AND status = 'cancelled' GROUP BY 1, 2"
-)
-
-CONTRACT_LIFECYCLE_DURATIONS_SQL = (
-    "SELECT type, count(DISTINCT id) AS contracts, "
-    "avg(startdate - createdat)::DOUBLE AS days_to_start, "
-    "avg(CASE WHEN status = 'cancelled' THEN fillingdatecancellation - startdate END)::DOUBLE AS days_to_cancel "
-    "FROM (SELECT DISTINCT id, type, createdat, startdate, fillingdatecancellation, status FROM ("
-    + LATEST_CONTRACTS_SQL
-    + ") c WHERE id IS NOT NULL) t GROUP BY type"
-)
-
-DELETED_PRODUCTS_IN_USE_SQL = (
-    "SELECT p.id AS product_id, count(DISTINCT c.id) AS contracts FROM ("
-    + LATEST_PRODUCTS_SQL
-    + ") p JOIN ("
-    + LATEST_CONTRACTS_SQL
-    + ") c ON c.productid = p.id AND c.energy = p.energy "
-    "WHERE p.deleted = 1 AND c.status = 'indelivery' AND c.id IS NOT NULL GROUP BY p.id"
-)
-
-ENERGY_MISMATCH_CONTRACTS_SQL = (
-    "WITH cp AS (" + LATEST_PRODUCTS_SQL + "), cc AS (" + LATEST_CONTRACTS_SQL + ") "
-    "SELECT DISTINCT id, productid, energy FROM cc "
-    "WHERE EXISTS (SELECT 1 FROM cp WHERE cp.id = cc.productid) "
-    "AND NOT EXISTS (SELECT 1 FROM cp WHERE cp.id = cc.productid AND cp.energy = cc.energy)"
-)
-
-TOP_PRODUCTS_BY_CONTRACTS_SQL = (
-    "WITH cc AS (" + LATEST_CONTRACTS_SQL + "), cp AS (" + LATEST_PRODUCTS_SQL + "), "
-    "counts AS (SELECT productid, count(DISTINCT id) AS contracts FROM cc "
-    "WHERE status = 'indelivery' AND id IS NOT NULL AND productid IS NOT NULL GROUP BY productid), "
-    "ranked AS (SELECT CAST(row_number() OVER (ORDER BY contracts DESC, productid) AS INTEGER) AS rank, "
-    "productid, contracts FROM counts) "
-    "SELECT r.rank, r.productid, (SELECT min(productname) FROM cp WHERE cp.id = r.productid) AS productname, "
-    "r.contracts FROM ranked r WHERE r.rank <= 10"
-)
-
-ORPHAN_PRODUCT_REFERENCES_SQL = (
-    "WITH cp AS (" + LATEST_PRODUCTS_SQL + ") "
-    "SELECT DISTINCT 'contracts' AS entity, id, productid FROM (" + LATEST_CONTRACTS_SQL + ") c "
-    "WHERE productid IS NOT NULL AND productid NOT IN (SELECT id FROM cp WHERE id IS NOT NULL) "
-    "UNION ALL SELECT DISTINCT 'prices' AS entity, id, productid FROM ("
-    + LATEST_CONTRACTS_SQL.replace("contract_snapshots", "price_snapshots").replace(
-        "a.type, a.energy, a.usage, a.usagenet, a.createdat, a.startdate, a.enddate, a.fillingdatecancellation, "
-        "a.cancellationreason, a.city, a.status, a.productid, a.modificationdate",
-        "a.productid, a.pricecomponentid, a.productcomponent, a.price, a.unit, a.valid_from, a.valid_until, a.modificationdate",
-    )
-    + ") p WHERE productid IS NOT NULL AND productid NOT IN (SELECT id FROM cp WHERE id IS NOT NULL)"
-)
 
 _CITY_KEY_SQL = "nullif(lower(nfc_normalize(trim(city, ' \t\n\r'))), '')"
 
-CONSUMPTION_BY_CITY_SQL = (
-    "SELECT k AS city_key, count(DISTINCT id) AS contracts, CAST(sum(usage) AS BIGINT) AS consumption FROM "
-    "(SELECT DISTINCT " + _CITY_KEY_SQL + " AS k, id, usage FROM (" + LATEST_CONTRACTS_SQL + ") c "
-    "WHERE status = 'indelivery' AND id IS NOT NULL) GROUP BY k"
-)
 
 CITY_NAME_VARIANTS_SQL = (
     "SELECT k AS city_key, list_sort(list(DISTINCT city)) AS spellings, count(*) AS rows FROM "
     "(SELECT " + _CITY_KEY_SQL + " AS k, city FROM contract_snapshots WHERE city IS NOT NULL) "
     "WHERE k IS NOT NULL GROUP BY k HAVING count(DISTINCT city) > 1"
 )
-
-CONTRACT_PRODUCT_BY_ID_SQL = (
-    "SELECT c.*, p.id AS product_id, p.productcode, p.productname FROM (" + LATEST_CONTRACTS_SQL + ") c "
-    "LEFT JOIN (" + LATEST_PRODUCTS_SQL + ") p ON c.productid = p.id"
-)

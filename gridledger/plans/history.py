@@ -18,14 +18,19 @@ from pyspark.sql import types as T
 
 from ..functions.files import file_date
 from ..operators.versions import latest_versions, merge_into_current
-from ..schemas import SNAPSHOT_DATE, SOURCE_FILE, columns, current_schema, history_schema
-from ..sinks.tables import current_version_path, has_version, read_current, replace_table
-from ..sources.tables import read_history, read_load, read_loads
+from ..schemas import HISTORY_TABLES, SNAPSHOT_DATE, SOURCE_FILE, columns, current_schema, history_schema
+from ..sinks.tables import current_version_path, folder_fingerprint, has_version, read_current, replace_table
+from ..sources.tables import read_history, read_load, read_loads, table_path
 from ..storage import table_location
 
 CONTRACTS = columns("contracts")
 
 
+def _state(spark: SparkSession, data_dir: str) -> str:
+    """Names the present state of the contract history."""
+    return folder_fingerprint(spark, table_path(data_dir, HISTORY_TABLES["contracts"]))
+
+
 def contracts_as_of(history: DataFrame, as_of: str) -> DataFrame:
     """Current contracts computed only from files dated on or before ``as_of``."""
     rows = history.where(file_date(SOURCE_FILE) <= F.lit(as_of).cast("date"))
@@ -46,18 +51,18 @@ def merge_snapshot_into_current(
 ) -> DataFrame:
     """Upserts the ``new`` contracts load into the stored current table as of ``base``.
 
-    The stored current table at ``base`` is built once if absent; the merge
-    then reads only that table and the new load, and replaces the stored
-    result as a whole. Merging the same load again gives the same table.
+    The stored current table at ``base`` is built once for each state of the
+    history; the merge then reads only that table and the new load, and replaces
+    the stored result as a whole. Merging the same load again gives the same table.
     """
-    root = warehouse or table_location(spark, data_dir)
-    base_dir = os.path.join(root, "as_of", "contracts", base)
+    root = os.path.join(warehouse or table_location(spark, data_dir), "as_of", "contracts", _state(spark, data_dir))
+    base_dir = os.path.join(root, base)
     existing = read_current(spark, base_dir, current_schema("contracts"))
     if existing is None:
         replace_table(contracts_as_of_snapshot(spark, data_dir, base), base_dir)
         existing = read_current(spark, base_dir, current_schema("contracts"))
     merged = merge_into_current(existing, read_load(spark, data_dir, "contracts", new), CONTRACTS)
-    target = os.path.join(root, "as_of", "contracts", new)
+    target = os.path.join(root, new)
     replace_table(merged, target)
     return read_current(spark, target, current_schema("contracts"))
 
@@ -67,10 +72,11 @@ def incremental_latest_replay(spark: SparkSession, data_dir: str, warehouse: str
 
     Every step is stored as its own version (named by the load date) before
     the next begins, so a stopped run resumes after the last stored date and
-    each step reads only the previous step's table, never the whole lineage.
+    each step reads only the previous step's table, never the whole lineage. A
+    history that has changed, by a late file say, is replayed from its start.
     """
     root = warehouse or table_location(spark, data_dir)
-    replay_dir = os.path.join(root, "replay", "contracts")
+    replay_dir = os.path.join(root, "replay", "contracts", _state(spark, data_dir))
     loads = read_loads(spark, data_dir, "contracts")
     # The load dates are one per month: a short list of metadata, not data.
     dates = [r[0] for r in loads.select(SNAPSHOT_DATE).distinct().orderBy(SNAPSHOT_DATE).collect()]
@@ -148,16 +154,6 @@ def dedupe_history(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return spark.read.schema(stored_schema).parquet(current_version_path(spark, target)).select(*CONTRACTS, SOURCE_FILE)
 
 
-# Reference SQL (DuckDB) for point-in-time tables.
-CONTRACTS_AS_OF_SNAPSHOT_SQL = (
-    "WITH h AS (SELECT * FROM contract_snapshots WHERE substr(source_file, 1, 8) <= '20200601') "
-    "SELECT DISTINCT " + ", ".join(f"a.{c}" for c in CONTRACTS) + " FROM h a JOIN "
-    "(SELECT id, max(modificationdate) AS maxd FROM h WHERE id IS NOT NULL GROUP BY id) b "
-    "ON a.id = b.id AND a.modificationdate = b.maxd"
-)
-
-MERGE_SNAPSHOT_INTO_CURRENT_SQL = CONTRACTS_AS_OF_SNAPSHOT_SQL.replace("20200601", "20210101")
-
 DEDUPE_HISTORY_SQL = "SELECT DISTINCT * FROM contract_snapshots"
 
 CONTRACT_VERSION_HISTORY_SQL = (
@@ -165,14 +161,3 @@ CONTRACT_VERSION_HISTORY_SQL = (
     "FROM (SELECT *, strptime(substr(source_file, 1, 8), '%Y%m%d')::DATE AS d FROM contract_snapshots "
     "WHERE id IS NOT NULL) GROUP BY ALL"
 )
-
-INCREMENTAL_LATEST_REPLAY_SQL = (
-    "WITH h AS (SELECT *, strptime(substr(source_file, 1, 8), '%Y%m%d')::DATE AS sd FROM contract_snapshots "
-    "WHERE regexp_matches(source_file, '^[0-9]{8}')), "
-    "d AS (SELECT DISTINCT sd AS d FROM h), "
-    "x AS (SELECT d.d, " + ", ".join(f"h.{c}" for c in CONTRACTS) + " FROM d JOIN h ON h.sd <= d.d "
-    "WHERE h.id IS NOT NULL AND h.modificationdate IS NOT NULL), "
-    "m AS (SELECT d, id, max(modificationdate) AS md FROM x GROUP BY d, id) "
-    "SELECT d AS snapshot_date, count(*) AS current_rows FROM (SELECT DISTINCT x.* FROM x JOIN m "
-    "ON x.d = m.d AND x.id = m.id AND x.modificationdate = m.md) GROUP BY d"
-)

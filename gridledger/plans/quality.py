@@ -271,7 +271,6 @@ def unpriced_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_row.select("id", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 
-
 _ENTITY_TABLES = (("products", "product_snapshots"), ("prices", "price_snapshots"), ("contracts", "contract_snapshots"))
 
 
@@ -318,38 +317,6 @@ FLAG_DUPLICATE_ROWS_SQL = (
 )
 
 
-def _latest_sql_of(table: str, entity: str) -> str:
-    cols = columns(entity)
-    return (
-        f"SELECT DISTINCT {', '.join('a.' + c for c in cols)} FROM {table} a JOIN "
-        f"(SELECT id, max(modificationdate) AS maxd FROM {table} WHERE id IS NOT NULL GROUP BY id) b "
-        "ON a.id = b.id AND a.modificationdate = b.maxd"
-    )
-
-
-TIED_LATEST_VERSIONS_SQL = " UNION ALL ".join(
-    f"SELECT '{e}' AS entity, id, count(*) AS versions FROM ({_latest_sql_of(t, e)}) GROUP BY id HAVING count(*) > 1"
-    for e, t in _ENTITY_TABLES
-)
-
-MULTIPLE_OPEN_PRICES_SQL = (
-    "SELECT productid, productcomponent, count(DISTINCT id) AS open_prices, min(price) AS min_price, "
-    "max(price) AS max_price, max(valid_from) AS latest_valid_from FROM ("
-    + _latest_sql_of("price_snapshots", "prices")
-    + ") WHERE valid_until = DATE '9999-12-31' AND productid IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT id) > 1"
-)
-
-OPEN_COMPONENT_PRICES_SQL = (
-    "WITH o AS (SELECT * FROM (" + _latest_sql_of("price_snapshots", "prices") + ") "
-    "WHERE valid_until = DATE '9999-12-31' AND productid IS NOT NULL) "
-    "SELECT productid, "
-    "(SELECT avg(DISTINCT price) FROM o b WHERE b.productid = g.productid AND b.productcomponent = 'baseprice')::DOUBLE AS baseprice, "
-    "(SELECT avg(DISTINCT price) FROM o b WHERE b.productid = g.productid AND b.productcomponent = 'workingprice')::DOUBLE AS workingprice, "
-    "count(DISTINCT id) FILTER (WHERE productcomponent = 'baseprice') AS open_base, "
-    "count(DISTINCT id) FILTER (WHERE productcomponent = 'workingprice') AS open_working "
-    "FROM o g GROUP BY productid"
-)
-
 REPLAYED_SNAPSHOTS_SQL = " UNION ALL ".join(
     f"SELECT * FROM (WITH l AS (SELECT {_file_date_sql()} AS sd, {', '.join(columns(e))} FROM {t} "
     f"WHERE regexp_matches(source_file, '^[0-9]{{8}}')), "
@@ -364,30 +331,6 @@ REPLAYED_SNAPSHOTS_SQL = " UNION ALL ".join(
     for e, t in _ENTITY_TABLES
 )
 
-UNPRICED_CONTRACTS_SQL = (
-    "WITH cp AS (" + _latest_sql_of("product_snapshots", "products") + "), "
-    "cr AS (" + _latest_sql_of("price_snapshots", "prices") + "), "
-    "cc AS (" + _latest_sql_of("contract_snapshots", "contracts") + "), "
-    "lines AS (SELECT DISTINCT a1.createdat, a1.usage, a1.productname, c.productcomponent FROM "
-    "(SELECT a.createdat, a.usage, b.id, b.productname FROM cc a LEFT JOIN cp b "
-    "ON a.productid = b.id AND a.energy = b.energy) a1 "
-    "LEFT JOIN (SELECT * FROM cr WHERE valid_until = DATE '9999-12-31') c ON a1.id = c.productid), "
-    "complete AS (SELECT createdat, usage, productname FROM lines GROUP BY ALL "
-    "HAVING count(*) FILTER (WHERE productcomponent = 'workingprice') > 0 "
-    "AND count(*) FILTER (WHERE productcomponent = 'baseprice') > 0), "
-    "r AS (SELECT DISTINCT id, createdat, usage, productid, energy FROM cc WHERE id IS NOT NULL), "
-    "reasons AS (SELECT id, CASE "
-    "WHEN NOT EXISTS (SELECT 1 FROM cp WHERE cp.id = r.productid AND cp.energy = r.energy) THEN 'no_product' "
-    "WHEN NOT EXISTS (SELECT 1 FROM cp JOIN cr ON cr.productid = cp.id WHERE cp.id = r.productid "
-    "AND cp.energy = r.energy AND cr.valid_until = DATE '9999-12-31') THEN 'no_open_price' "
-    "WHEN r.createdat IS NULL OR r.usage IS NULL OR NOT EXISTS (SELECT 1 FROM cp WHERE cp.id = r.productid "
-    "AND cp.energy = r.energy AND cp.productname IS NOT NULL) THEN 'null_cell' "
-    "WHEN NOT EXISTS (SELECT 1 FROM cp JOIN complete c ON c.productname = cp.productname WHERE cp.id = r.productid "
-    "AND cp.energy = r.energy AND c.createdat = r.createdat AND c.usage = r.usage) THEN 'incomplete_cell' "
-    "END AS reason FROM r) "
-    "SELECT DISTINCT id, reason FROM reasons WHERE reason IS NOT NULL"
-)
-
 
 def _profile_sql(entity: str, table: str) -> str:
     fields = [(name, t.simpleString()) for name, t in ENTITY_COLUMNS[entity]] + [(SOURCE_FILE, "string")]

@@ -26,9 +26,6 @@ from ..sinks.tables import read_current, replace_table
 from ..sources.tables import read_history
 from ..storage import table_location
 from .current import (
-    LATEST_CONTRACTS_SQL,
-    LATEST_PRICES_SQL,
-    LATEST_PRODUCTS_SQL,
     current_columns,
     current_contracts,
     current_prices,
@@ -209,89 +206,3 @@ def price_as_of_contract_start(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = tuples.join(per_key, ["productid", "energy", "startdate"], "left")
     return out.select("id", "productid", "energy", "startdate", "baseprice", "workingprice")
-
-
-def open_prices_of(prices: DataFrame) -> DataFrame:
-    return open_prices(prices)
-
-
-_CURRENT_CTES = (
-    "WITH cc AS (" + LATEST_CONTRACTS_SQL + "), "
-    "cp AS (" + LATEST_PRODUCTS_SQL + "), "
-    "cr AS (" + LATEST_PRICES_SQL + ") "
-)
-
-# Reference SQL (DuckDB): contracts left-joined to products on id and energy, then to open prices.
-PRICED_USAGE_LINES_SQL = _CURRENT_CTES + """
-SELECT DISTINCT a1.createdat, a1.usage, a1.productcode, a1.productname, c.pricecomponentid, c.productcomponent, c.price
-FROM (SELECT a.createdat, a.usage, b.id, b.productcode, b.productname
-      FROM cc a LEFT JOIN cp b ON a.productid = b.id AND a.energy = b.energy) a1
-LEFT JOIN (SELECT * FROM cr WHERE valid_until = DATE '9999-12-31') c ON a1.id = c.productid
-"""
-
-PRICED_CONTRACT_LINES_SQL = _CURRENT_CTES + """
-SELECT DISTINCT a1.contractid, a1.createdat, a1.usage, a1.productcode, a1.productname,
-       c.pricecomponentid, c.productcomponent, c.price
-FROM (SELECT a.id AS contractid, a.createdat, a.usage, b.id, b.productcode, b.productname
-      FROM cc a LEFT JOIN cp b ON a.productid = b.id AND a.energy = b.energy) a1
-LEFT JOIN (SELECT * FROM cr WHERE valid_until = DATE '9999-12-31') c ON a1.id = c.productid
-"""
-
-PRICED_LINES_ALL_PRICES_SQL = _CURRENT_CTES + """
-SELECT DISTINCT a1.createdat, a1.usage, a1.productcode, a1.productname, c.pricecomponentid, c.productcomponent, c.price
-FROM (SELECT a.createdat, a.usage, b.id, b.productcode, b.productname
-      FROM cc a LEFT JOIN cp b ON a.productid = b.id AND a.energy = b.energy) a1
-LEFT JOIN cr c ON a1.id = c.productid
-"""
-
-# Reference SQL (DuckDB): working and base lines self-joined per cell, then priced and summed.
-REVENUE_BY_PRODUCT_DAY_SQL = (
-    "WITH lines AS (" + PRICED_USAGE_LINES_SQL + ") "
-    + """
-SELECT createdat, productname, CAST(sum(usage) AS BIGINT) AS consumption,
-       CAST(sum(baseprice + usage * workingprice) AS DOUBLE) AS revenue
-FROM (SELECT w.createdat, w.usage, w.productname,
-             avg(CAST(w.price AS DECIMAL(24,10))) AS workingprice, avg(CAST(b.price AS DECIMAL(24,10))) AS baseprice
-      FROM (SELECT * FROM lines WHERE productcomponent = 'workingprice') w
-      JOIN (SELECT * FROM lines WHERE productcomponent = 'baseprice') b
-        ON w.createdat = b.createdat AND w.usage = b.usage AND w.productname = b.productname
-      GROUP BY 1, 2, 3) cells
-GROUP BY 1, 2
-"""
-)
-
-REVENUE_BY_PRODUCT_MONTH_SQL = (
-    "WITH day AS (" + REVENUE_BY_PRODUCT_DAY_SQL + ") "
-    + """
-SELECT date_trunc('month', createdat)::DATE AS month, productname, CAST(sum(consumption) AS BIGINT) AS consumption,
-       sum(revenue) AS revenue, count(*) AS days
-FROM day GROUP BY 1, 2
-"""
-)
-
-REVENUE_BY_CONTRACT_SQL = (
-    "WITH lines AS (" + PRICED_CONTRACT_LINES_SQL + ") "
-    + """
-SELECT contractid, createdat, CAST(avg(baseprice + usage * workingprice) AS DOUBLE) AS revenue
-FROM (SELECT w.contractid, w.createdat, w.usage, w.productname,
-             avg(CAST(w.price AS DECIMAL(24,10))) AS workingprice, avg(CAST(b.price AS DECIMAL(24,10))) AS baseprice
-      FROM (SELECT * FROM lines WHERE productcomponent = 'workingprice') w
-      JOIN (SELECT createdat, usage, productname, price FROM lines WHERE productcomponent = 'baseprice') b
-        ON w.createdat = b.createdat AND w.usage = b.usage AND w.productname = b.productname
-      GROUP BY 1, 2, 3, 4) cells
-WHERE createdat >= DATE '2020-10-01' AND createdat <= DATE '2021-01-01'
-GROUP BY 1, 2
-"""
-)
-
-PRICE_AS_OF_CONTRACT_START_SQL = _CURRENT_CTES + """,
-t AS (SELECT DISTINCT id, productid, energy, startdate FROM cc WHERE id IS NOT NULL AND startdate IS NOT NULL)
-SELECT t.id, t.productid, t.energy, t.startdate,
-  (SELECT avg(price)::DOUBLE FROM cr WHERE cr.productcomponent = 'baseprice' AND cr.valid_from <= t.startdate
-     AND t.startdate <= cr.valid_until
-     AND EXISTS (SELECT 1 FROM cp WHERE cp.id = cr.productid AND cp.id = t.productid AND cp.energy = t.energy)) AS baseprice,
-  (SELECT avg(price)::DOUBLE FROM cr WHERE cr.productcomponent = 'workingprice' AND cr.valid_from <= t.startdate
-     AND t.startdate <= cr.valid_until
-     AND EXISTS (SELECT 1 FROM cp WHERE cp.id = cr.productid AND cp.id = t.productid AND cp.energy = t.energy)) AS workingprice
-FROM t
-"""

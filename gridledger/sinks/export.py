@@ -110,6 +110,7 @@ def read_export(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("multiLine", "true")
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')
@@ -119,5 +120,11 @@ def read_export(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     )
 
 
+def read_typed_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads an export back with the stored table's column types."""
+    text = read_export(spark, path, schema.names)
+    return text.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
+
+
 def export_folder(root: str, name: str) -> str:
     return os.path.join(root, "exports", name)

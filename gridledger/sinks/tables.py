@@ -88,7 +88,7 @@ def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def folder_fingerprint(spark: SparkSession, path: str) -> str:
-    """Digest of every data file under ``path`` (relative name and size), from the file listing only.
+    """Digest of every data file under ``path`` (name, size and time), from the file listing only.
 
     Writes always add files under new names, so any change to the folder's
     data changes the digest.
@@ -105,7 +105,7 @@ def folder_fingerprint(spark: SparkSession, path: str) -> str:
         base = name.rsplit("/", 1)[-1]
         if base.startswith(("_", ".")):
             continue
-        entries.append(f"{name}:{status.getLen()}")
+        entries.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
 
 

@@ -9,11 +9,9 @@ from gridledger.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4, app="gridledger-tests")
-    # Tests run locally, where no shared checkpoint folder is configured.
-    if not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="gridledger-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    # Each run keeps its tables in fresh folders of its own.
+    session.conf.set("gridledger.warehouse.dir", tempfile.mkdtemp(prefix="gridledger-test-tables-"))
+    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridledger-test-ckpt-"))
     yield session
     session.stop()
 
