@@ -9,7 +9,7 @@ import pytest
 def word():
     """Draws words of a made-up language; the same on every run."""
     chance = random.Random(3)
-    known = ["".join(chance.choices("abcdefghij", k=chance.randint(2, 7))) for _ in range(3000)]
+    known = ["".join(chance.choices("abcdefghij", k=chance.randint(2, 7))) for _ in range(20_000)]
     return lambda n, seed: random.Random(seed).choices(known, k=n)
 
 
