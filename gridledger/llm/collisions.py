@@ -21,7 +21,8 @@ from gridledger.llm.components import connected_components
 from gridledger.llm.scratch import Scratch
 
 RECALL = 0.995
-PER_LINE = 24  # vectors filed on a line, on average
+PER_LINE = 0.35  # times the root of their number: vectors filed on a line, which balances projecting and meeting
+BLOCK = 64  # vectors projected at once
 WINDOW = 2.5  # half width, in standard deviations of the least similar pair's difference
 
 
@@ -33,7 +34,13 @@ def _furthest(vectors: np.ndarray, lines: np.ndarray, kept: int) -> tuple[np.nda
     """For each vector the ``kept`` lines with the largest projections, and these."""
     values = vectors.astype(np.float32) @ lines
     at = np.argpartition(values, -kept, axis=1)[:, -kept:]
-    return at, np.take_along_axis(values, at, axis=1)
+    return at.astype(np.int32), np.take_along_axis(values, at, axis=1)
+
+
+def _meetings(a: np.ndarray, b: np.ndarray, lines: np.ndarray, kept: int, width: float) -> np.ndarray:
+    """For each pair of rows the number of lines on which they meet."""
+    (at, x), (bt, y) = (_furthest(v, lines, kept) for v in (a, b))
+    return ((at[:, :, None] == bt[:, None, :]) & (np.abs(x[:, :, None] - y[:, None, :]) <= width)).sum(axis=(1, 2))
 
 
 def calibrate(dimensions: int, vectors: int, similarity: float) -> tuple[int, int, int]:
@@ -48,10 +55,9 @@ def calibrate(dimensions: int, vectors: int, similarity: float) -> tuple[int, in
     b = similarity * a + np.sqrt(1 - similarity**2) * b / np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-12)
     width = window(similarity)
     for kept in (8, 12, 16, 24, 32, 48, 64, 96, 128):
-        count = max(2 * kept, 256, vectors * kept // PER_LINE)
+        count = max(2 * kept, 256, int(vectors * kept / max(24, PER_LINE * vectors**0.5)))
         lines = _lines(dimensions, count)
-        (at, x), (bt, y) = (_furthest(v, lines, kept) for v in (a, b))
-        meet = ((at[:, :, None] == bt[:, None, :]) & (np.abs(x[:, :, None] - y[:, None, :]) <= width)).sum(axis=(1, 2))
+        meet = np.concatenate([_meetings(a[k : k + BLOCK], b[k : k + BLOCK], lines, kept, width) for k in range(0, len(a), BLOCK)])
         if (meet >= 2).mean() >= RECALL:
             return count, kept, 2
     return count, kept, 1
@@ -69,8 +75,8 @@ def _file(count: int, kept: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = None
         for batch in batches:
-            for k in range(0, len(batch), 256):
-                part = batch.slice(k, 256)
+            for k in range(0, len(batch), BLOCK):
+                part = batch.slice(k, BLOCK)
                 vectors = _matrix(part.column(1))
                 if not len(vectors):
                     continue
