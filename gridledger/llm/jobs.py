@@ -70,7 +70,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; one fold in four is held out of the fitting."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    known = docs.join(labels, "doc_id").where(_fold(4) != 2)
+    # Labels grow with the documents: the join is a shuffle at every size, never a broadcast.
+    known = docs.join(labels.hint("merge"), "doc_id").where(_fold(4) != 2)
     model = toxicity.fit(known.where(_fold(4) != 3), known.where(_fold(4) == 3))
     return toxicity.score(docs, model).select(
         "doc_id",
@@ -100,7 +101,7 @@ def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half of ``documents``, drawn for their likeness to those labelled as good; all are listed."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    return importance.sample(docs, docs.join(good, "doc_id", "left_semi"), share=0.5)
+    return importance.sample(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"), share=0.5)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
