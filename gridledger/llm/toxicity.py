@@ -24,7 +24,7 @@ from gridledger.llm.lookup import Lookup
 from gridledger.llm.scratch import Scratch
 
 STEPS = (3, 5, 7)  # bytes of a word's beginnings; the whole word is the last step
-NODES = 1_000_000  # most frequent path steps that a model keeps
+NODES = 200_000  # a model keeps at most so many path steps, the most frequent
 CALIBRATION = 20_000  # labelled texts that the logistic curve is fitted on, about
 DISCOUNT = 0.75
 MARKED = 1.5  # evidence beyond the median from which a word counts as marked
@@ -79,6 +79,18 @@ def _steps(words: DataFrame) -> DataFrame:
     return nodes
 
 
+def _most_frequent(nodes: DataFrame) -> DataFrame:
+    """The steps above the least frequency that at most ``NODES`` of them reach."""
+    level = F.floor(8 * F.log(F.col("toxic") + F.col("ordinary")))
+    least, total = None, 0
+    for row in nodes.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # a few hundred at most
+        total += row["count"]
+        if total > NODES:
+            break
+        least = row["level"]
+    return nodes.where(level >= F.lit(least))
+
+
 def _evidence(nodes: pd.DataFrame, kids: pd.DataFrame) -> pd.DataFrame:
     """Log-likelihood ratios along the known paths. ``nodes`` may lack rare steps; ``kids`` sums them all."""
     done, above = [], pd.DataFrame({"parent": [b""], "before": [0.0]})
@@ -163,8 +175,8 @@ def fit(counted: DataFrame, calibration: DataFrame) -> Model:
         F.count_if(F.col("toxic") > 0).alias("kinds_toxic"),
         F.sum(1 - F.exp(-F.col("ordinary"))).alias("kinds_ordinary"),
     )
-    frequent = nodes.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "step", "at").limit(NODES)
-    parents = frequent.select("step", "parent").union(frequent.select(F.col("step") + 1, "at")).distinct()
+    frequent = scratch.save(_most_frequent(nodes))
+    parents = frequent.select("step", "parent").union(frequent.where(F.col("step") < _LAST).select(F.col("step") + 1, "at")).distinct()
     kept = kids.join(parents, ["step", "parent"]).toPandas()
     if kept.empty:
         return Model(np.zeros(0, np.uint64), np.zeros(0), np.zeros(1), np.eye(FEATURES)[0] * -30)
