@@ -149,17 +149,19 @@ def revenue_per_product_day(lines: DataFrame) -> DataFrame:
     )
 
 
-def revenue_per_contract(lines: DataFrame, lo: str, hi: str) -> DataFrame:
-    """Mean cell revenue per (contractid, createdat) for creation dates in ``[lo, hi]``.
+def revenue_per_contract(lines: DataFrame, lo: str | None, hi: str | None) -> DataFrame:
+    """Mean cell revenue per (contractid, createdat) for creation dates in ``[lo, hi]``; None leaves an end open.
 
     The working price is the contract's own mean in the cell; the base price is
     the mean over every contract's base lines in the same cell, so a contract
     can borrow a base price from another product with the same name. Both are
     aggregated first and joined on the cell, never line by line.
     """
-    in_range = lines.where(
-        F.col("createdat").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")) & _cell_present()
-    )
+    in_range = lines.where(_cell_present())
+    if lo is not None:
+        in_range = in_range.where(F.col("createdat") >= F.lit(lo).cast("date"))
+    if hi is not None:
+        in_range = in_range.where(F.col("createdat") <= F.lit(hi).cast("date"))
     working = (
         in_range.where(F.col("productcomponent") == WORKING)
         .groupBy("contractid", *CELL)

@@ -119,7 +119,7 @@ def priced_contract_lines(spark: SparkSession, data_dir: str, warehouse: str | N
     return store_report(spark, lines, data_dir, "priced_contract_lines", warehouse)
 
 
-def revenue_by_contract_from(lines: DataFrame, lo: str = REPORT_LO, hi: str = REPORT_HI) -> DataFrame:
+def revenue_by_contract_from(lines: DataFrame, lo: str | None = REPORT_LO, hi: str | None = REPORT_HI) -> DataFrame:
     return revenue_per_contract(lines, lo, hi)
 
 

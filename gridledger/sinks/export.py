@@ -3,7 +3,7 @@
 The export format: header, ``,`` separator, LF line ends, plain values
 unquoted, NULL as an empty field, dates ``yyyy-MM-dd``, decimals with exactly
 ten decimal places, text unchanged (never trimmed), text holding a comma,
-quote or line break quoted with ``""`` doubling, rows ascending by id.
+quote or line break quoted with ``""`` doubling, rows ascending by id (reports: by their own keys).
 
 The rows are sorted and written in parallel, one ordered part per task
 (range partitioning on id keeps the parts in id order). The parts are then
@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def write_single_csv(df: DataFrame, export_dir: str, name: str, order_by: str = "id") -> str:
+def write_single_csv(df: DataFrame, export_dir: str, name: str, order_by: Sequence[str] = ("id",)) -> str:
     """Writes ``df`` as one new CSV file in ``export_dir`` and makes it the current export.
 
     Returns the path of the written file. Earlier exports stay where they are;
@@ -70,7 +71,7 @@ def write_single_csv(df: DataFrame, export_dir: str, name: str, order_by: str =
     jvm = spark.sparkContext._jvm
     run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     staging = os.path.join(export_dir, f"_staging-{run}")
-    rendered = df.orderBy(F.col(order_by).asc_nulls_first()).select(*export_columns(df))
+    rendered = df.orderBy(*(F.asc_nulls_first(c) for c in order_by)).select(*export_columns(df))
     rendered.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", "false").csv(staging)
 
     fs, staging_path = _fs(spark, staging)
@@ -111,6 +112,7 @@ def read_export(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
         spark.read.schema(schema)
         .option("header", "true")
         .option("multiLine", "true")
+        .option("lineSep", "\n")
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')
@@ -121,9 +123,9 @@ def read_export(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
 
 
 def read_typed_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads an export back with the stored table's column types."""
+    """Reads an export back with the stored table's column types; an empty field is NULL."""
     text = read_export(spark, path, schema.names)
-    return text.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
+    return text.select(*(F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
 def export_folder(root: str, name: str) -> str:
