@@ -92,6 +92,13 @@ def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def span_hashes(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the sequences of word hashes from ``start`` to before ``end``, whatever their lengths."""
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _powers(_ODD, len(words)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers(_INVERSE, len(words) + 1)[start])
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """The texts as UTF-8; null is empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
