@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from ..operators.pricing import REPORT_ORDER
 from ..schemas import columns, current_schema
-from ..sinks.export import export_folder, read_export, read_typed_export, write_single_csv
+from ..sinks.export import export_folder, parts_of, read_export, read_typed_export, read_with_position, write_single_csv
 from ..storage import warehouse as warehouse_for
 from .current import current_table
 from .revenue import revenue_by_contract, revenue_by_product_day
 
-# The lower bits of monotonically_increasing_id count the rows of a partition.
-ROW_BITS = 33
-
 
 def _write_current(spark: SparkSession, data_dir: str, entity: str, warehouse: str | None) -> str:
     root = warehouse or warehouse_for(spark, data_dir)
@@ -27,7 +24,7 @@ def export_current(
     spark: SparkSession, data_dir: str, entity: str, warehouse: str | None = None
 ) -> DataFrame:
     """Writes the current ``entity`` table as a new CSV export and returns the file read back."""
-    return read_export(spark, _write_current(spark, data_dir, entity, warehouse), columns(entity))
+    return read_export(spark, parts_of(_write_current(spark, data_dir, entity, warehouse)), columns(entity))
 
 
 def export_current_products(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -44,7 +41,8 @@ def export_current_contracts(spark: SparkSession, data_dir: str, warehouse: str
 
 def read_exported_contracts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Exports the current contracts and reads the file back as typed rows; empty text comes back as NULL."""
-    return read_typed_export(spark, _write_current(spark, data_dir, "contracts", warehouse), current_schema("contracts"))
+    path = _write_current(spark, data_dir, "contracts", warehouse)
+    return read_typed_export(spark, parts_of(path), current_schema("contracts"))
 
 
 def export_revenue_reports(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -57,9 +55,7 @@ def export_revenue_reports(spark: SparkSession, data_dir: str, warehouse: str |
     written = []
     for name, report in reports.items():
         path = write_single_csv(report, export_folder(root, name), name, REPORT_ORDER[name])
-        # Text may hold line breaks, so Spark reads a file in one piece and in order.
-        position = F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1) + 1
-        rows = read_typed_export(spark, path, report.schema)
-        written.append(rows.select(F.lit(name).alias("report"), position.alias("position"), *report.columns))
+        rows = read_with_position(spark, path, report.schema)
+        written.append(rows.select(F.lit(name).alias("report"), "position", *report.columns))
     both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), written)
     return both.select("report", "position", "contractid", "createdat", "productname", "consumption", "revenue")
