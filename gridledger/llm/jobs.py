@@ -15,12 +15,15 @@ from gridledger.llm import (
     decontamination,
     importance,
     language,
+    lexical,
+    manifest,
     packing,
     sharding,
     simhash,
     substrings,
     tokenfiles,
     toxicity,
+    urlfilter,
 )
 from gridledger.llm.tokens import tokenizer_text
 
@@ -112,3 +115,45 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of ``embeddings`` with a cosine of 0.9 or more."""
     return collisions.close_vectors(_table(spark, data_dir, "embeddings"), similarity=0.9)
+
+
+def provable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash tree over ``documents``, with every document's proof checked against the root.
+
+    One document in seven is checked as if one character had been added to its
+    length after the tree was built: its proof must fail.
+    """
+    docs = _table(spark, data_dir, "documents")
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    leaf = manifest.row_digest(*map(F.col, fields))
+    changed = manifest.row_digest(*(F.col(c) + 1 if c == "n_chars" else F.col(c) for c in fields))
+    shown = F.when((_fold(7) == 0) & F.col("n_chars").isNotNull(), changed)
+    found = manifest.build(docs, leaf, carry={"doc_id": F.col("doc_id"), "shown": shown})
+    root = F.lit(found.root).cast("string")
+    return (
+        found.proofs()
+        .select(
+            "row.doc_id",
+            "leaf",
+            "subroot",
+            root.alias("root"),
+            manifest.siblings_digest(F.col("siblings")).alias("proof_sha256"),
+            manifest.fold(F.coalesce("row.shown", "leaf"), F.col("siblings")).alias("folded_root"),
+        )
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten ``documents`` that match the words of each item of ``benchmark`` best."""
+    return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
+
+
+#: Hosts and paths that ``judged_pages`` blocks or lets pass; the longest that fits decides.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which addresses of ``pages`` the rules block; addresses without a rule pass."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urlfilter.judge(_table(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
