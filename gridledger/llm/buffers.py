@@ -15,6 +15,7 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LETTERS = bytes(
     b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
+KEPT_POWERS = 1 << 21
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -26,6 +27,11 @@ def process_store(name: str) -> dict:
     return module.__dict__.setdefault(name, {})
 
 
+def forget(name: str) -> None:
+    """Empty a store that an earlier stage may have left in this process, to give its memory back."""
+    process_store(name).clear()
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each has about ``most`` bytes of text; a longer text comes alone."""
     for batch in batches:
@@ -52,7 +58,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    store = process_store("powers")
+    # Tables for very long texts are not kept.
+    store = process_store("powers") if n <= KEPT_POWERS else {}
     have = store.get(base)
     if have is None or len(have) < n:
         have = np.full(max(n, 1 << 16), base, dtype=np.uint64)

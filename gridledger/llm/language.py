@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.buffers import LETTERS, slices, text_bytes
+from gridledger.llm.buffers import LETTERS, forget, slices, text_bytes
 from gridledger.llm.lookup import Lookup
 
 ORDER = 5  # bytes in the longest group: a context of four and the next byte
+PIECE = 1 << 17  # bytes whose code lengths are in memory at once
 SAMPLE = 2000  # documents of each language that a model is fitted on, about
 NO_LANGUAGE = "und"
 _PAD = b" " * (ORDER - 1)
@@ -129,6 +130,19 @@ def _bits(data: np.ndarray, groups: list[Lookup], contexts: list[Lookup], model:
     return out
 
 
+def _total_bits(texts: list[bytes], groups: list[Lookup], contexts: list[Lookup], model: Model) -> np.ndarray:
+    """Code length of every text in every language, added up over pieces that overlap by a context."""
+    data, begins = _folded(texts)
+    ends = begins + np.array([len(t) for t in texts], dtype=np.int64)
+    total = np.zeros((len(texts), len(model.languages)))
+    for low in range(0, len(data), PIECE):
+        start, high = max(0, low - ORDER), min(len(data), low + PIECE)
+        sums = np.zeros((high - low + 1, len(model.languages)))
+        np.cumsum(_bits(data[start:high], groups, contexts, model)[low - start :], axis=0, out=sums[1:])
+        total += sums[np.clip(ends, low, high) - low] - sums[np.clip(begins, low, high) - low]
+    return total
+
+
 def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``bits`` (mean code length of a byte) of every whole text.
 
@@ -138,19 +152,16 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget("encoders")
         groups, contexts = ([Lookup(keys) for keys in part] for part in (model.groups, model.contexts))
-        for batch in slices(batches, most=1 << 20):
+        for batch in slices(batches):
             texts = text_bytes(batch.column(1))
             worded = np.array([any(map(str.isalpha, t.decode())) if not t[:200].translate(LETTERS).strip().isalpha() else True for t in texts])
             if not model.languages:
                 worded[:] = False
                 total = np.zeros((len(texts), 1))
             else:
-                data, begins = _folded(texts)
-                sizes = np.array([len(t) for t in texts])
-                sums = np.zeros((len(data) + 1, len(model.languages)))
-                np.cumsum(_bits(data, groups, contexts, model), axis=0, out=sums[1:])
-                total = sums[begins + sizes] - sums[begins]
+                total = _total_bits(texts, groups, contexts, model)
             best = total.argmin(axis=1)
             score = 1 / np.exp2(total.min(axis=1, keepdims=True) - total).sum(axis=1)
             names = np.array([*model.languages, NO_LANGUAGE], dtype=object)[np.where(worded, best, -1)]

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.buffers import text_bytes
+from gridledger.llm.buffers import forget, slices, text_bytes
 from gridledger.llm.components import connected_components
 from gridledger.llm.scratch import Scratch
 
@@ -37,7 +37,8 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
     """``doc_id`` and ``fingerprint`` (bigint with the same 64 bits) of every text; null counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        forget("encoders")
+        for batch in slices(batches):
             values = np.array([fingerprint(t, shingle) for t in text_bytes(batch.column(1))], dtype=np.uint64)
             yield pa.record_batch([batch.column(0), pa.array(values.view(np.int64))], names=["doc_id", "fingerprint"])
 
