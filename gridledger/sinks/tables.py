@@ -10,12 +10,12 @@ instead of duplicating it.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Version pointers are small files named ``_VERSION-<time>``; the greatest name wins.
 # A switch adds a new pointer and never rewrites or removes an old one.
@@ -88,25 +88,18 @@ def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def folder_fingerprint(spark: SparkSession, path: str) -> str:
-    """Digest of every data file under ``path`` (name, size and time), from the file listing only.
+    """Digest of every data file under ``path`` (name, size and time), without reading any.
 
-    Writes always add files under new names, so any change to the folder's
-    data changes the digest.
+    Spark lists the files and adds up their hashes, so the driver loops over
+    none of them. Writes always add files under new names, so any change to the
+    folder's data changes the digest.
     """
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
+    if not path_exists(spark, path):
         return "empty"
-    root = str(fs.makeQualified(jpath).toString())
-    entries = []
-    files = fs.listFiles(jpath, True)
-    while files.hasNext():
-        status = files.next()
-        name = str(status.getPath().toString())[len(root) :]
-        base = name.rsplit("/", 1)[-1]
-        if base.startswith(("_", ".")):
-            continue
-        entries.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    known = F.xxhash64("path", "length", "modificationTime")
+    found = files.agg(F.count("*"), F.coalesce(F.bit_xor(known), F.lit(0))).first()
+    return f"{found[0]:x}.{found[1] & (1 << 64) - 1:016x}"
 
 
 def has_version(spark: SparkSession, table_dir: str) -> bool:

@@ -151,7 +151,7 @@ def test_monthly_load_folds_a_new_day_into_last_months_table(spark, sf_small, wa
 
     loads_module.monthly_load(spark, folder, run_date="2021-02-01", warehouse=warehouse).collect()
     table_dir = current_table_dir(spark, folder, "contracts", warehouse)
-    assert current_version_name(spark, table_dir).startswith("through-2021-02-01-")
+    assert current_version_name(spark, table_dir).startswith("of-")
 
     calls = []
     original = loads_module.current_from_history

@@ -7,8 +7,9 @@ import pytest
 
 from gridledger import storage
 from gridledger.plans import analytics, changes, delivery, exports, history, loads, revenue
-from gridledger.schemas import current_schema, history_schema
+from gridledger.schemas import HISTORY_TABLES, columns, current_schema, history_schema
 from gridledger.sinks.export import export_folder, read_typed_export, write_single_csv
+from gridledger.sinks.tables import read_current
 
 HEADER = '"id";"productid";"pricecomponentid";"productcomponent";"price";"unit";"valid_from";"valid_until";"modificationdate"'
 GOOD = '{};1000;1;"baseprice";12.5;"€/year";"2019-01-01";"9999-12-31";"2020-01-01"'
@@ -154,3 +155,71 @@ def test_load_with_only_null_ids_is_still_the_previous_load(spark):
         put(typed(spark, entity, []), folder, name)
     got = [(str(r.snapshot_date), r.id) for r in changes.removed_ids_by_snapshot(spark, folder).collect()]
     assert got == [("2020-11-01", 1)]
+
+
+def delivered_day(spark, folder, day, names):
+    """Puts a made-up day into ``snapshot_lines``: one products file, with names by id; prices and contracts without rows."""
+    day = day.replace("-", "")
+    rows = [f'{k};"energy";"{name}";"gas";"universal";0;"2020-01-0{k}"' for k, name in names.items()]
+    header = "id;productcode;productname;energy;consumptiontype;deleted;modificationdate"
+    lines = [(f"{day}220000_products.csv", n, line) for n, line in enumerate([header, *rows], 1)]
+    lines += [(f"{day}220000_{e}.csv", 1, ";".join(columns(e))) for e in ("prices", "contracts")]
+    rows = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    rows.write.mode("overwrite").parquet(os.path.join(folder, "snapshot_lines.parquet"))
+
+
+def current_names(spark, warehouse):
+    found = read_current(spark, f"{warehouse}/current/products", current_schema("products")).collect()
+    return sorted((r.id, r.productname) for r in found)
+
+
+@pytest.fixture()
+def empty_histories(spark):
+    folder = tempfile.mkdtemp(prefix="gridledger-empty-")
+    for entity, name in HISTORY_TABLES.items():
+        put(typed(spark, entity, []), folder, name)
+    return folder
+
+
+def test_corrected_file_of_a_loaded_day_leaves_nothing_behind(spark, warehouse, empty_histories):
+    """A later day, an earlier one, then the later again without a product and with another name."""
+    for day, names in [("2021-02-01", {1: "wrong", 2: "gone"}), ("2021-01-01", {3: "old"}), ("2021-02-01", {1: "right"})]:
+        delivered_day(spark, empty_histories, day, names)
+        loads.monthly_load(spark, empty_histories, day, warehouse)
+    assert current_names(spark, warehouse) == [(1, "right"), (3, "old")]
+
+
+def test_new_days_fold_in_whatever_their_order(spark, warehouse, empty_histories):
+    for day, names in [("2021-02-01", {1: "a"}), ("2021-01-01", {2: "b"}), ("2021-03-01", {3: "c"})]:
+        delivered_day(spark, empty_histories, day, names)
+        loads.monthly_load(spark, empty_histories, day, warehouse)
+    assert current_names(spark, warehouse) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_interrupted_withdrawal_is_finished_by_the_next(spark, warehouse, empty_histories, monkeypatch):
+    for day, names in [("2021-01-01", {1: "a"}), ("2021-02-01", {2: "b"})]:
+        delivered_day(spark, empty_histories, day, names)
+        loads.monthly_load(spark, empty_histories, day, warehouse)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        def stop(*_, **__):
+            raise InterruptedError
+
+        patch.setattr(loads, "store_current", stop)
+        loads.withdraw_load(spark, empty_histories, "2021-02-01", warehouse)
+    for _ in range(2):
+        got = {r.entity: tuple(r)[1:] for r in loads.withdraw_load(spark, empty_histories, "2021-02-01", warehouse).collect()}
+        assert got["products"] == (0, 1, 1) and current_names(spark, warehouse) == [(1, "a")]
+
+
+def test_load_job_returns_only_the_delivered_files(spark, warehouse):
+    first, second = "20210201220000_prices.csv", "20210201230000_prices.csv"
+    folder = deliver(spark, {first: [GOOD.format(1)]})
+    loads.load_prices_file(spark, folder, warehouse=warehouse)
+    later = spark.read.parquet(f"{deliver(spark, {second: [GOOD.format(2)]})}/snapshot_lines.parquet")
+    later.write.mode("overwrite").parquet(f"{folder}/snapshot_lines.parquet")
+    assert [(r.id, r.source_file) for r in loads.load_prices_file(spark, folder, warehouse=warehouse).collect()] == [(2, second)]
+
+
+def test_line_end_after_a_number_is_not_a_number(spark):
+    folder = deliver(spark, {"20210201220000_prices.csv": [GOOD.format('"12\n"'), GOOD.format(2)]})
+    assert [r.reason for r in loads.quarantine_bad_lines(spark, folder).collect()] == ["bad_integer"]
