@@ -61,7 +61,7 @@ def priced_lines(
         cond = cond & (F.col("energy") == F.col("_product_energy"))
     with_product = c.join(broadcast_if_small(p, row_bound=product_rows), cond, "left")
     pr = prices.select(
-        F.col("productid").alias("_price_productid"), "pricecomponentid", "productcomponent", "price"
+        F.col("productid").alias("_price_productid"), F.col("id").alias("priceid"), "pricecomponentid", "productcomponent", "price"
     )
     return with_product.join(
         broadcast_if_small(pr, row_bound=price_rows), F.col("_product_id") == F.col("_price_productid"), "left"
