@@ -111,6 +111,8 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str, load: str = EXAM
     """Per in-delivery contract of ``load``: its later-cancellation label and a cross-fitted risk score."""
     # Each fold reads the examples twice (train and score); keep them cached across fits.
     examples = cancellation_examples(spark, data_dir, load).persist()
+    if examples.isEmpty():
+        return spark.createDataFrame([], "id bigint, label int, score double")
     scores = cross_fitted_scores(examples)
     return scores.select(F.col("id").cast("bigint"), F.col("label").cast("int"), F.col("score").cast("double"))
 
@@ -141,6 +143,8 @@ def usage_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feats = usage_features(current_contracts(spark, data_dir))
     known = feats.where(F.col("usage_target").isNotNull())
+    if known.isEmpty():  # nothing to learn from, so what is missing stays so
+        return feats.select("id", F.lit(None).cast("int").alias("usage"), F.lit(False).alias("imputed"))
     model = fit_usage_model(known)
     missing = feats.where(F.col("usage_target").isNull())
     predicted = model.transform(missing).select(

@@ -213,8 +213,8 @@ def open_component_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     is_working = F.col("productcomponent") == "workingprice"
     distinct_prices = rows.select("productid", "productcomponent", "price").distinct()
     means = distinct_prices.groupBy("productid").agg(
-        F.avg(F.when(is_base, F.col("price"))).cast("double").alias("baseprice"),
-        F.avg(F.when(is_working, F.col("price"))).cast("double").alias("workingprice"),
+        F.avg(F.when(is_base, F.col("price").cast("double"))).alias("baseprice"),
+        F.avg(F.when(is_working, F.col("price").cast("double"))).alias("workingprice"),
     )
     counts = rows.select("productid", "productcomponent", "id").distinct().groupBy("productid").agg(
         F.count(F.when(is_base & F.col("id").isNotNull(), True)).alias("open_base"),
