@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from gridledger import storage
-from gridledger.plans import analytics, changes, delivery, exports, history, loads, revenue
+from gridledger.plans import analytics, changes, delivery, exports, history, loads, models, revenue
 from gridledger.schemas import HISTORY_TABLES, columns, current_schema, history_schema
 from gridledger.sinks.export import export_folder, read_typed_export, write_single_csv
 from gridledger.sinks.tables import read_current
@@ -223,3 +223,8 @@ def test_load_job_returns_only_the_delivered_files(spark, warehouse):
 def test_line_end_after_a_number_is_not_a_number(spark):
     folder = deliver(spark, {"20210201220000_prices.csv": [GOOD.format('"12\n"'), GOOD.format(2)]})
     assert [r.reason for r in loads.quarantine_bad_lines(spark, folder).collect()] == ["bad_integer"]
+
+
+def test_models_without_rows(spark, empty_histories):
+    assert models.cancellation_risk_model(spark, empty_histories).collect() == []
+    assert models.usage_imputation_model(spark, empty_histories).collect() == []
