@@ -1,22 +1,26 @@
-"""Toxicity by two Kneser-Ney models of words, one of toxic and one of ordinary texts.
-
-A word is spelt as a path: its first letters, more of them, then the whole word.
-Each step has its own discounted probability in both classes. What discounting
-takes goes to a distribution that both classes share: how many different words
-run through the step. A rare word, or one never seen, is so judged by the words
-that begin like it. A text's evidence is the difference of its log-likelihoods
-for each word, turned into a probability by a logistic curve.
+"""Toxicity by two Kneser-Ney models, one of toxic and one of ordinary texts.
+
+A word is predicted in two ways. From the word before it: pairs of words are
+counted in both classes, and what discounting takes from them goes to a
+distribution that the classes share, the number of different words that each word
+follows. And from its own letters: a path leads over its first letters to the
+whole word, so a rare word, or one never seen, is judged by the words that begin
+like it; there the shared distribution is the number of different words that run
+through a step. A text's evidence is the difference of its log-likelihoods in both
+classes for each word, turned into a probability by a logistic curve.
+
+The model is a table that grows with the labelled texts. Its most frequent entries
+go to every task; rarer ones are joined to the texts that may hold them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.buffers import LETTERS, Words, joined, slices, text_bytes
@@ -24,20 +28,29 @@ from gridledger.llm.lookup import Lookup
 from gridledger.llm.scratch import Scratch
 
 STEPS = (3, 5, 7)  # bytes of a word's beginnings; the whole word is the last step
-NODES = 200_000  # a model keeps at most so many path steps, the most frequent
+COMMON = 200_000  # entries at most that every task holds, the most frequent; the others are joined
 CALIBRATION = 20_000  # labelled texts that the logistic curve is fitted on, about
-DISCOUNT = 0.75
+DISCOUNT = 0.75  # of steps; pairs lose a whole count, so those seen once are left to the shared distribution
 MARKED = 1.5  # evidence beyond the median from which a word counts as marked
-FEATURES = 7
+FILTER_BITS = 25  # the filter of rarer entries has two to this power bits, at any size of the model
 _LAST = len(STEPS)
+# The lowest three bits of an entry's key: its step, or one of these.
+_PAIR, _AFTER = _LAST + 1, _LAST + 2
+_CLASSES = ("toxic", "ordinary")
 
 
 @dataclass
 class Model:
-    keys: np.ndarray  # hashes of the known steps
-    evidence: np.ndarray  # of a word that ends here: toxic minus ordinary log-likelihood
-    unseen: np.ndarray  # of a word that leaves the known paths here
-    weights: np.ndarray  # of the logistic curve
+    keys: np.ndarray  # of the common entries
+    values: np.ndarray  # toxic minus ordinary log-likelihood that each stands for
+    root: float  # that of a word whose first letters are new
+    rare: DataFrame | None = None  # all other entries: key, value
+    filter: np.ndarray = field(default_factory=lambda: np.zeros(1 << (FILTER_BITS - 6), np.int64))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES))
+
+
+def _letters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return joined([t.translate(LETTERS) for t in texts])
 
 
 def _keys(words: Words, step: int) -> np.ndarray:
@@ -45,105 +58,223 @@ def _keys(words: Words, step: int) -> np.ndarray:
     return found * np.uint64(8) + np.uint64(step)
 
 
-def _letters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return joined([t.translate(LETTERS) for t in texts])
+def _before(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """The hash of the word before each word, zero at the start of a text."""
+    before = np.concatenate((np.zeros(1, np.uint64), hashes))[: len(hashes)]
+    starts = words.first[:-1]
+    before[starts[starts < len(hashes)]] = 0
+    return before
 
 
-def _word_counts(rows: DataFrame) -> DataFrame:
-    """``word`` (bytes), ``toxic`` and ``ordinary`` counts over labelled texts."""
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return before ^ (word << np.uint64(21) | word >> np.uint64(43))
+
+
+def _pair_key() -> Column:
+    """The key of a pair, from the columns ``before`` and ``word``, as ``_pair`` makes it."""
+    turned = F.shiftleft("word", 21).bitwiseOR(F.shiftrightunsigned("word", 43))
+    return F.shiftleft(F.col("before").bitwiseXOR(turned), 3).bitwiseOR(F.lit(_PAIR))
+
+
+def _counts(rows: DataFrame, names: list[str], columns_of) -> DataFrame:
+    """Toxic and ordinary counts of what ``columns_of`` lists for each word: a key, and columns named ``names``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            data, begins = _letters(text_bytes(batch.column(1)))
-            words = Words(data, begins)
+            words = Words(*_letters(text_bytes(batch.column(1))))
             toxic = np.repeat(batch.column(0).to_numpy(zero_copy_only=False) == 1, np.diff(words.first))
-            _, at, of = np.unique(words.hashes(), return_index=True, return_inverse=True)
-            raw, n = data.tobytes(), len(at)
-            spelt = [raw[a:b] for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
-            counts = [np.bincount(of[kind], minlength=n) for kind in (toxic, ~toxic)]
-            yield pa.record_batch([pa.array(spelt, pa.binary()), *map(pa.array, counts)], names=["word", "toxic", "ordinary"])
+            key, columns = columns_of(words)
+            _, at, of = np.unique(key, return_index=True, return_inverse=True)
+            counts = [np.bincount(of[kind], minlength=len(at)) for kind in (toxic, ~toxic)]
+            yield pa.record_batch([*(pa.array(c[at].view(np.int64)) for c in columns), *map(pa.array, counts)], names=[*names, *_CLASSES])
+
+    fields = ", ".join(f"{n} long" for n in (*names, *_CLASSES))
+    return rows.select("label", "text").mapInArrow(run, fields).groupBy(*names).agg(*(F.sum(k).alias(k) for k in _CLASSES))
 
-    found = rows.select("label", "text").mapInArrow(run, "word binary, toxic long, ordinary long")
-    return found.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
+def _path(words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
+    path = [_keys(words, step) for step in range(_LAST + 1)]
+    return path[-1], path
 
-def _steps(words: DataFrame) -> DataFrame:
-    """Counts of all path steps, with the number of different steps that follow each."""
-    path = [F.expr(f"substring(word, 1, {n})") for n in STEPS] + [F.col("word")]
-    spelt = words.select(
-        "toxic", "ordinary", F.posexplode(F.array(*(F.struct(p.alias("at"), (path[k - 1] if k else F.lit(b"")).alias("parent")) for k, p in enumerate(path)))).alias("step", "x")
+
+def _neighbours(words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
+    hashes = words.hashes()
+    before = _before(words, hashes)
+    return _pair(before, hashes), [before, hashes]
+
+
+def _log_share(own: Column, kinds: Column, total: Column, shared: Column) -> Column:
+    """Log of a discounted share, with what discounting took given out by ``shared``."""
+    return F.log(F.when(total > 0, F.try_divide(own + kinds * shared, total)).otherwise(shared))
+
+
+def _spelling(words: DataFrame, scratch: Scratch) -> tuple[DataFrame | None, float]:
+    """Entries of all path steps, and the evidence of a word that leaves the path at once.
+
+    ``words`` has the keys of each word's steps and its weighed counts. An entry's
+    value is the evidence of a word that no longer step is known of.
+    """
+    steps = F.array(*(F.struct(F.col(f"k{k}").alias("key"), (F.col(f"k{k - 1}") if k else F.lit(0)).alias("parent")) for k in range(_LAST + 1)))
+    nodes = scratch.save(
+        words.select(*_CLASSES, F.posexplode(steps).alias("step", "x"))
+        .groupBy("step", "x.key", "x.parent")
+        .agg(*(F.sum(k).alias(k) for k in _CLASSES), F.count("*").alias("words"))
     )
-    nodes = spelt.groupBy("step", "x.at", "x.parent").agg(
-        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.count("*").alias("words")
+    here = {"toxic": (F.col("toxic") > 0).cast("double"), "ordinary": 1 - F.exp(-F.col("ordinary"))}
+    below = scratch.save(
+        nodes.groupBy("parent").agg(
+            F.sum("words").alias("all_words"),
+            *(F.sum(k).alias(f"all_{k}") for k in _CLASSES),
+            *((DISCOUNT * F.sum(here[k])).alias(f"taken_{k}") for k in _CLASSES),
+        )
     )
-    return nodes
+    left = [F.when(F.col(f"all_{k}") > 0, F.try_divide(f"taken_{k}", f"all_{k}")).otherwise(1.0) for k in _CLASSES]
+    leaving = below.select(F.col("parent").alias("key"), F.log(left[0] / left[1]).alias("leaving"))
+    root = leaving.where("key = 0").first()
+    if root is None:
+        return None, 0.0
+    shared = F.col("words") / F.col("all_words")
+    logs = [_log_share(F.col(k) - DISCOUNT * here[k], F.col(f"taken_{k}"), F.col(f"all_{k}"), shared) for k in _CLASSES]
+    own = nodes.join(below, "parent").select("step", "key", "parent", (F.col("toxic") + F.col("ordinary")).alias("n"), (logs[0] - logs[1]).alias("ratio"))
+    found, above = None, None
+    for step in range(_LAST + 1):
+        level = own.where(F.col("step") == step)
+        level = level.withColumn("evidence", F.col("ratio")) if above is None else level.join(above, "parent").withColumn("evidence", F.col("ratio") + F.col("so_far"))
+        level = scratch.save(level.select("key", "n", "evidence"))
+        above = level.select(F.col("key").alias("parent"), F.col("evidence").alias("so_far"))
+        entries = level.join(leaving, "key", "left").select("key", "n", (F.col("evidence") + F.coalesce("leaving", F.lit(0.0))).alias("value"))
+        found = entries if found is None else found.union(entries)
+    return found, root["leaving"]
 
 
-def _most_frequent(nodes: DataFrame) -> DataFrame:
-    """The steps above the least frequency that at most ``NODES`` of them reach."""
-    level = F.floor(8 * F.log(F.col("toxic") + F.col("ordinary")))
+def _history(pairs: DataFrame) -> DataFrame:
+    """Entries of word pairs, and of what follows a word in no known pair.
+
+    A pair that keeps no count in either class after discounting has the evidence
+    of an unknown one, and a word whose pairs are all like that gives none.
+    """
+    kept = {k: F.greatest(F.col(k) - 1, F.lit(0.0)) for k in _CLASSES}
+    after = pairs.groupBy("before").agg(
+        *(F.sum(k).alias(f"all_{k}") for k in _CLASSES), *(F.sum(F.least(F.col(k), F.lit(1.0))).alias(f"taken_{k}") for k in _CLASSES)
+    )
+    left = [F.when(F.col(f"all_{k}") > 0, F.log(F.try_divide(f"taken_{k}", f"all_{k}"))).otherwise(0.0) for k in _CLASSES]
+    leaving = after.select(
+        F.shiftleft("before", 3).bitwiseOR(F.lit(_AFTER)).alias("key"), (F.col("all_toxic") + F.col("all_ordinary")).alias("n"), (left[0] - left[1]).alias("value")
+    ).where("value != 0")
+    follows = pairs.groupBy("word").agg(F.count("*").alias("kinds"))
+    strong = pairs.where((F.col("toxic") > 1) | (F.col("ordinary") > 1)).join(after, "before").join(follows, "word")
+    shared = F.col("kinds") / F.lit(max(1, pairs.count()))
+    gain = [F.when(kept[k] > 0, F.log1p(F.try_divide(kept[k], F.col(f"taken_{k}") * shared))).otherwise(0.0) for k in _CLASSES]
+    return leaving.union(strong.select(_pair_key(), F.col("toxic") + F.col("ordinary"), gain[0] - gain[1]))
+
+
+def _split(entries: DataFrame, root: float) -> Model:
+    """Take the most frequent entries, ``COMMON`` at most, out of the table, and build a filter of the others."""
+    level = F.floor(8 * F.log("n"))
     least, total = None, 0
-    for row in nodes.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # a few hundred at most
+    for row in entries.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # a few hundred at most
         total += row["count"]
-        if total > NODES:
+        if total > COMMON:
             break
         least = row["level"]
-    return nodes.where(level >= F.lit(least))
+    common = F.lit(False) if least is None else level >= F.lit(least)
+    held = entries.where(common).select("key", "value").toPandas().drop_duplicates("key")
+    rare = entries.where(~common).select("key", "value")
+    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    bits = rare.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toPandas()
+    model = Model(held["key"].to_numpy().view(np.uint64), held["value"].to_numpy(), root, rare)
+    model.filter[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    return model
 
 
-def _evidence(nodes: pd.DataFrame, kids: pd.DataFrame) -> pd.DataFrame:
-    """Log-likelihood ratios along the known paths. ``nodes`` may lack rare steps; ``kids`` sums them all."""
-    done, above = [], pd.DataFrame({"parent": [b""], "before": [0.0]})
-    for step in range(_LAST + 1):
-        own = nodes[nodes.step == step].merge(above, on="parent").merge(kids[kids.step == step].drop(columns="step"), on="parent")
-        shared = own.words / own.all_words
-        ratio = np.zeros(len(own))
-        for sign, kind in ((1, "toxic"), (-1, "ordinary")):
-            total, kinds = own[f"all_{kind}"], own[f"kinds_{kind}"]
-            here = (own[kind] > 0) if kind == "toxic" else 1 - np.exp(-own[kind])
-            mass = own[kind] - DISCOUNT * here + DISCOUNT * kinds * shared
-            ratio += sign * np.log(np.where(total > 0, mass / np.where(total > 0, total, 1), shared))
-        own["evidence"] = own.before + ratio
-        done.append(own[["step", "at", "evidence"]])
-        above = own[["at", "evidence"]].rename(columns={"at": "parent", "evidence": "before"})
-    return pd.concat(done)
-
-
-def _leaving(kids: pd.DataFrame) -> pd.Series:
-    """Log ratio of the shares that both classes leave for steps not seen after each parent."""
-    part = {k: np.where(kids[f"all_{k}"] > 0, DISCOUNT * kids[f"kinds_{k}"] / np.where(kids[f"all_{k}"] > 0, kids[f"all_{k}"], 1), 1.0) for k in ("toxic", "ordinary")}
-    return pd.Series(np.log(part["toxic"] / part["ordinary"]), index=kids.index)
-
-
-def _hashed(spelt: pd.Series, step: pd.Series) -> np.ndarray:
-    data, begins = joined(spelt.tolist())
-    return Words(data, begins).hashes() * np.uint64(8) + step.to_numpy().astype(np.uint64)
-
-
-def _features(model: Model):
-    table = Lookup(model.keys)
-
-    def of(texts: list[bytes]) -> np.ndarray:
-        """Columns for each text: 1, its evidence over its length, and that of its marked words alone."""
-        words = Words(*_letters(texts))
-        value, left = np.full(len(words), model.unseen[-1]), np.arange(len(words))
-        for step in range(_LAST, -1, -1):
-            at = table.find(_keys(words, step)[left])
-            known = at >= 0
-            value[left[known]] = model.evidence[at[known]] + (0 if step == _LAST else model.unseen[at[known]])
-            left = left[~known]
-        sums = np.concatenate(([0.0], np.cumsum(value)))
-        n = np.diff(words.first)
-        ranked = value[np.lexsort((value, np.repeat(np.arange(len(n)), n)))]
-        median = np.append(ranked, 0.0)[words.first[:-1] + n // 2]
-        total = sums[words.first[1:]] - sums[words.first[:-1]] - n * median
-        excess = np.maximum(value - np.repeat(median, n) - MARKED, 0)
-        sums = np.concatenate(([0.0], np.cumsum(excess)))
-        marked = sums[words.first[1:]] - sums[words.first[:-1]]
-        n = np.maximum(n, 1)
-        return np.column_stack([np.ones(len(n)), total / n, total / np.sqrt(n), marked / n, marked / np.sqrt(n), np.log1p(marked), np.log(n)])
-
-    return of
+def _evidence(model: Model):
+    """What the common entries say of each text, and the keys that the rarer ones may hold."""
+    keys, values, root, bits = model.keys, model.values, model.root, model.filter
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = Lookup(keys)
+
+        def find(wanted: np.ndarray, spots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at = table.find(wanted)
+            slot = (wanted >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            maybe = (at < 0) & ((bits[slot >> 6] >> (slot & 63)) & 1 == 1)
+            open_.append((spots[maybe], wanted[maybe]))
+            return at, at >= 0
+
+        for batch in slices(batches):
+            open_: list[tuple[np.ndarray, np.ndarray]] = []
+            words = Words(*_letters(text_bytes(batch.column(2))))
+            n, every = np.diff(words.first), np.arange(len(words))
+            of = np.repeat(np.arange(len(n)), n)
+            value, left = np.full(len(words), root), every
+            for step in range(_LAST, -1, -1):
+                at, known = find(_keys(words, step)[left], left)
+                value[left[known]] = values[at[known]]
+                left = left[~known]
+            spelt = len(open_)
+            hashes = words.hashes()
+            before = _before(words, hashes)
+            paired = np.zeros(len(words))
+            for wanted in (_pair(before, hashes) * np.uint64(8) + np.uint64(_PAIR), before * np.uint64(8) + np.uint64(_AFTER)):
+                at, known = find(wanted, every)
+                paired[known] += values[at[known]]
+            ranked = np.append(value[np.lexsort((value, of))], 0.0)
+            median = np.where(n > 0, ranked[np.minimum(words.first[:-1] + n // 2, len(words))], 0.0)
+            value -= median[of]
+            sums = [np.bincount(of, x, len(n)) for x in (value, np.maximum(value - MARKED, 0), paired, np.maximum(paired - MARKED, 0))]
+            spots, wanted = (np.concatenate([x[k] for x in open_]) for k in (0, 1))
+            base = np.concatenate([(value if k < spelt else paired)[x[0]] for k, x in enumerate(open_)])
+            order = np.argsort(of[spots], kind="stable")
+            spots, wanted, base = spots[order], wanted[order], base[order]
+            inside = pa.StructArray.from_arrays(
+                [pa.array(wanted.view(np.int64)), pa.array((spots - words.first[of[spots]]).astype(np.int32)), pa.array(base.astype(np.float32))], ["key", "spot", "base"]
+            )
+            offsets = np.searchsorted(of[spots], np.arange(len(n) + 1)).astype(np.int32)
+            yield pa.record_batch(
+                [batch.column(0), batch.column(1), *map(pa.array, (n, median, *sums)), pa.ListArray.from_arrays(pa.array(offsets), inside)],
+                names=["row", "carried", "n", "median", *_SUMS, "open"],
+            )
+
+    return run
+
+
+_SUMS = ("spelt", "spelt_marked", "paired", "paired_marked")
+
+
+def _features() -> list[Column]:
+    n = F.greatest(F.col("n"), F.lit(1)).cast("double")
+    spelt, spelt_marked, paired, paired_marked = (F.col(s) for s in _SUMS)
+    per_word = [x / n for x in (spelt, spelt_marked, paired)]
+    per_root = [x / F.sqrt(n) for x in (spelt, spelt_marked, paired, paired_marked)]
+    return [F.lit(1.0), *per_word, *per_root, F.log1p(F.greatest(spelt_marked, F.lit(0.0))), F.log1p(F.greatest(paired_marked, F.lit(0.0))), F.log(n)]
+
+
+FEATURES = 11
+
+
+def _judged(rows: DataFrame, model: Model, carried: str) -> DataFrame:
+    """``carried`` (a long column) of each row, the number of its words and the sums of their evidence."""
+    scratch = Scratch(rows.sparkSession)
+    texts = rows.select(F.monotonically_increasing_id().alias("row"), F.col(carried).cast("long").alias("carried"), "text")
+    fields = "row long, carried long, n long, median double, " + ", ".join(f"{s} double" for s in _SUMS)
+    found = texts.mapInArrow(_evidence(model), f"{fields}, open array<struct<key: long, spot: int, base: float>>")
+    if model.rare is None:
+        return found
+    found = scratch.save(found)
+    # Of a word's steps the longest known one counts; a pair and the word before it add up.
+    step = F.col("key").bitwiseAND(7)
+    met = found.select("row", "median", F.inline("open")).join(model.rare, "key")
+    pair = step > _LAST
+    words = met.groupBy("row", "spot", pair.alias("pair")).agg(
+        F.first("base").cast("double").alias("base"), (F.max_by("value", step) - F.first("median")).alias("longest"), F.sum("value").alias("added")
+    )
+    value = F.when(F.col("pair"), F.col("base") + F.col("added")).otherwise(F.col("longest"))
+    marked = F.greatest(value - MARKED, F.lit(0.0)) - F.greatest(F.col("base") - MARKED, F.lit(0.0))
+    more = [F.sum(F.when(F.col("pair") == kind, x)).alias(f"more_{s}") for s, (kind, x) in zip(_SUMS, ((k, x) for k in (False, True) for x in (value - F.col("base"), marked)))]
+    sums = words.groupBy("row").agg(*more)
+    return found.drop("open").join(sums, "row", "left").select(
+        "carried", "n", *((F.col(s) + F.coalesce(f"more_{s}", F.lit(0.0))).alias(s) for s in _SUMS)
+    )
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -159,48 +290,32 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def fit(counted: DataFrame, calibration: DataFrame) -> Model:
     """Fit on two separate sets of labelled texts, each with ``label`` (1: toxic) and ``text``.
 
-    The word counts cover all of ``counted``; of the steps, the ``NODES`` most
-    frequent are kept, which bounds the model. The logistic curve is fitted on
-    about ``CALIBRATION`` texts of ``calibration``. Rows without a label or a text
-    are left out. Without labels every text scores as an ordinary one.
+    Words and pairs of words are counted over all of ``counted`` and all are kept;
+    ordinary counts are weighed so that both classes have as many words. The
+    logistic curve is fitted on about ``CALIBRATION`` texts of ``calibration``.
+    Rows without a label or a text are left out. Without labels every text scores
+    as an ordinary one.
     """
     scratch = Scratch(counted.sparkSession)
-    whole = "label is not null and text is not null"
-    nodes = scratch.save(_steps(_word_counts(counted.where(whole))))
-    sizes = nodes.where("step = 0").agg(F.sum("toxic"), F.sum("ordinary")).first()
-    thinned = F.col("ordinary") * F.lit((sizes[0] or 0) / (sizes[1] or 1))
-    nodes = nodes.withColumn("ordinary", thinned)
-    kids = nodes.groupBy("step", "parent").agg(
-        *(F.sum(k).alias(f"all_{k}") for k in ("toxic", "ordinary", "words")),
-        F.count_if(F.col("toxic") > 0).alias("kinds_toxic"),
-        F.sum(1 - F.exp(-F.col("ordinary"))).alias("kinds_ordinary"),
-    )
-    frequent = scratch.save(_most_frequent(nodes))
-    parents = frequent.select("step", "parent").union(frequent.where(F.col("step") < _LAST).select(F.col("step") + 1, "at")).distinct()
-    kept = kids.join(parents, ["step", "parent"]).toPandas()
-    if kept.empty:
-        return Model(np.zeros(0, np.uint64), np.zeros(0), np.zeros(1), np.eye(FEATURES)[0] * -30)
-    known = _evidence(frequent.toPandas(), kept)
-    kept["unseen"], kept["step"] = _leaving(kept), kept.step - 1
-    known = known.merge(kept[["step", "parent", "unseen"]].rename(columns={"parent": "at"}), on=["step", "at"], how="left")
-    root = kept.loc[kept.step == -1, "unseen"].iloc[0]
-    keys, first = np.unique(_hashed(known["at"], known.step), return_index=True)
-    known = known.iloc[first]
-    model = Model(keys, known.evidence.to_numpy(), np.append(known.unseen.fillna(0).to_numpy(), root), np.zeros(FEATURES))
-    rows = calibration.where(whole)
+    labelled = counted.where("label is not null and text is not null")
+    words = scratch.save(_counts(labelled, [f"k{k}" for k in range(_LAST + 1)], _path))
+    sizes = words.agg(*(F.sum(k) for k in _CLASSES)).first()
+    weighed = F.col("ordinary") * F.lit((sizes[0] or 0) / (sizes[1] or 1))
+    spelling, root = _spelling(words.withColumn("ordinary", weighed), scratch)
+    if spelling is None:
+        return Model(np.zeros(0, np.uint64), np.zeros(0), 0.0, weights=np.eye(FEATURES)[0] * -30)
+    pairs = scratch.save(_counts(labelled, ["before", "word"], _neighbours))
+    history = _history(pairs.withColumn("ordinary", weighed))
+    entries = scratch.save(spelling.union(history).where("n > 0"))
+    scratch.drop(words, pairs)
+    model = _split(entries, root)
+    rows = calibration.where("label is not null and text is not null")
     share = min(1.0, CALIBRATION / max(1, rows.count()))
     sample = rows.where(F.pmod(F.xxhash64("text", F.lit("fit")), F.lit(1 << 20)) < share * (1 << 20))
-
     names = [f"x{k}" for k in range(FEATURES)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = _features(model)
-        for batch in slices(batches):
-            yield pa.record_batch([batch.column(0).cast(pa.int32()), *map(pa.array, features(text_bytes(batch.column(1))).T)], names=["label", *names])
-
-    found = sample.select("label", "text").mapInArrow(run, ", ".join(["label int", *(f"{n} double" for n in names)])).toPandas()
-    if found.label.nunique() > 1:
-        model.weights = _logistic(found[names].to_numpy(), (found.label == 1).to_numpy(float))
+    found = _judged(sample, model, "label").select("carried", *(x.alias(n) for x, n in zip(_features(), names))).toPandas()
+    if found.carried.nunique() > 1:
+        model.weights = _logistic(found[names].to_numpy(), (found.carried == 1).to_numpy(float))
     else:
         model.weights = np.array([-3.0, 1.0] + [0.0] * (FEATURES - 2))
     return model
@@ -208,12 +323,6 @@ def fit(counted: DataFrame, calibration: DataFrame) -> Model:
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every whole text; a null text scores as an empty one."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = _features(model)
-        for batch in slices(batches):
-            x = features(text_bytes(batch.column(1)))
-            yield pa.record_batch([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30))))], names=["doc_id", "score"])
-
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, "doc_id long, score double")
+    found = _judged(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), model, "doc_id")
+    total = sum((x * float(w) for x, w in zip(_features(), model.weights)), F.lit(0.0))
+    return found.select(F.col("carried").alias("doc_id"), (1 / (1 + F.exp(-F.greatest(F.least(total, F.lit(30.0)), F.lit(-30.0))))).alias("score"))
