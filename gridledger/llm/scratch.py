@@ -57,8 +57,16 @@ class Scratch:
 
     def drop(self, *tables: DataFrame) -> None:
         """Delete tables that this object has written and nothing reads any more."""
+        self._delete([self._paths.pop(id(table)) for table in tables])
+
+    def clear(self) -> None:
+        """Delete all tables that this object has written."""
+        self._delete(list(self._paths.values()))
+        self._paths.clear()
+
+    def _delete(self, paths: list[str]) -> None:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for table in tables:
-            path = jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(table)))
+        for name in paths:
+            path = jvm.org.apache.hadoop.fs.Path(name)
             path.getFileSystem(conf).delete(path, True)

@@ -28,7 +28,7 @@ from gridledger.llm.lookup import Lookup
 from gridledger.llm.scratch import Scratch
 
 STEPS = (3, 5, 7)  # bytes of a word's beginnings; the whole word is the last step
-COMMON = 200_000  # entries at most that every task holds, the most frequent; the others are joined
+COMMON = 600_000  # entries at most that every task holds, the most frequent; the others are joined
 CALIBRATION = 20_000  # labelled texts that the logistic curve is fitted on, about
 DISCOUNT = 0.75  # of steps; pairs lose a whole count, so those seen once are left to the shared distribution
 MARKED = 1.5  # evidence beyond the median from which a word counts as marked
@@ -108,18 +108,20 @@ def _log_share(own: Column, kinds: Column, total: Column, shared: Column) -> Col
     return F.log(F.when(total > 0, F.try_divide(own + kinds * shared, total)).otherwise(shared))
 
 
-def _spelling(words: DataFrame, scratch: Scratch) -> tuple[DataFrame | None, float]:
+def _spelling(words: DataFrame, weight: float, scratch: Scratch) -> tuple[DataFrame | None, float]:
     """Entries of all path steps, and the evidence of a word that leaves the path at once.
 
-    ``words`` has the keys of each word's steps and its weighed counts. An entry's
-    value is the evidence of a word that no longer step is known of.
+    ``words``, a table of ``scratch`` that is dropped on the way, has the keys of each
+    word's steps and its counts; ordinary ones are multiplied by ``weight``. An
+    entry's value is the evidence of a word that no longer step is known of.
     """
     steps = F.array(*(F.struct(F.col(f"k{k}").alias("key"), (F.col(f"k{k - 1}") if k else F.lit(0)).alias("parent")) for k in range(_LAST + 1)))
     nodes = scratch.save(
-        words.select(*_CLASSES, F.posexplode(steps).alias("step", "x"))
+        words.select("toxic", (F.col("ordinary") * weight).alias("ordinary"), F.posexplode(steps).alias("step", "x"))
         .groupBy("step", "x.key", "x.parent")
         .agg(*(F.sum(k).alias(k) for k in _CLASSES), F.count("*").alias("words"))
     )
+    scratch.drop(words)
     here = {"toxic": (F.col("toxic") > 0).cast("double"), "ordinary": 1 - F.exp(-F.col("ordinary"))}
     below = scratch.save(
         nodes.groupBy("parent").agg(
@@ -182,7 +184,7 @@ def _split(entries: DataFrame, root: float) -> Model:
     rare = entries.where(~common).select("key", "value")
     slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     bits = rare.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toPandas()
-    model = Model(held["key"].to_numpy().view(np.uint64), held["value"].to_numpy(), root, rare)
+    model = Model(held["key"].to_numpy().view(np.uint64), held["value"].to_numpy(np.float64), root, rare)
     model.filter[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
     return model
 
@@ -231,7 +233,7 @@ def _evidence(model: Model):
             )
             offsets = np.searchsorted(of[spots], np.arange(len(n) + 1)).astype(np.int32)
             yield pa.record_batch(
-                [batch.column(0), batch.column(1), *map(pa.array, (n, median, *sums)), pa.ListArray.from_arrays(pa.array(offsets), inside)],
+                [batch.column(0), batch.column(1), *map(pa.array, (n, median.astype(np.float32), *sums)), pa.ListArray.from_arrays(pa.array(offsets), inside)],
                 names=["row", "carried", "n", "median", *_SUMS, "open"],
             )
 
@@ -252,18 +254,18 @@ def _features() -> list[Column]:
 FEATURES = 11
 
 
-def _judged(rows: DataFrame, model: Model, carried: str) -> DataFrame:
+def _judged(rows: DataFrame, model: Model, carried: str, scratch: Scratch) -> DataFrame:
     """``carried`` (a long column) of each row, the number of its words and the sums of their evidence."""
-    scratch = Scratch(rows.sparkSession)
     texts = rows.select(F.monotonically_increasing_id().alias("row"), F.col(carried).cast("long").alias("carried"), "text")
-    fields = "row long, carried long, n long, median double, " + ", ".join(f"{s} double" for s in _SUMS)
+    fields = "row long, carried long, n long, median float, " + ", ".join(f"{s} double" for s in _SUMS)
     found = texts.mapInArrow(_evidence(model), f"{fields}, open array<struct<key: long, spot: int, base: float>>")
     if model.rare is None:
         return found
     found = scratch.save(found)
     # Of a word's steps the longest known one counts; a pair and the word before it add up.
     step = F.col("key").bitwiseAND(7)
-    met = found.select("row", "median", F.inline("open")).join(model.rare, "key")
+    # All of a text's entries meet in one shuffle, which serves both groupings.
+    met = found.select("row", "median", F.inline("open")).join(model.rare, "key").repartition("row")
     pair = step > _LAST
     words = met.groupBy("row", "spot", pair.alias("pair")).agg(
         F.first("base").cast("double").alias("base"), (F.max_by("value", step) - F.first("median")).alias("longest"), F.sum("value").alias("added")
@@ -298,22 +300,26 @@ def fit(counted: DataFrame, calibration: DataFrame) -> Model:
     """
     scratch = Scratch(counted.sparkSession)
     labelled = counted.where("label is not null and text is not null")
+    kept = Scratch(counted.sparkSession)
     words = scratch.save(_counts(labelled, [f"k{k}" for k in range(_LAST + 1)], _path))
     sizes = words.agg(*(F.sum(k) for k in _CLASSES)).first()
-    weighed = F.col("ordinary") * F.lit((sizes[0] or 0) / (sizes[1] or 1))
-    spelling, root = _spelling(words.withColumn("ordinary", weighed), scratch)
+    weight = (sizes[0] or 0) / (sizes[1] or 1)
+    spelling, root = _spelling(words, weight, scratch)
     if spelling is None:
         return Model(np.zeros(0, np.uint64), np.zeros(0), 0.0, weights=np.eye(FEATURES)[0] * -30)
+    short = [F.col("key"), F.col("n").cast("float").alias("n"), F.col("value").cast("float").alias("value")]
+    spelling = kept.save(spelling.where("n > 0").select(short))
+    scratch.clear()
     pairs = scratch.save(_counts(labelled, ["before", "word"], _neighbours))
-    history = _history(pairs.withColumn("ordinary", weighed))
-    entries = scratch.save(spelling.union(history).where("n > 0"))
-    scratch.drop(words, pairs)
-    model = _split(entries, root)
+    history = kept.save(_history(pairs.withColumn("ordinary", F.col("ordinary") * weight)).where("n > 0").select(short))
+    scratch.clear()
+    model = _split(spelling.union(history), root)
     rows = calibration.where("label is not null and text is not null")
     share = min(1.0, CALIBRATION / max(1, rows.count()))
     sample = rows.where(F.pmod(F.xxhash64("text", F.lit("fit")), F.lit(1 << 20)) < share * (1 << 20))
     names = [f"x{k}" for k in range(FEATURES)]
-    found = _judged(sample, model, "label").select("carried", *(x.alias(n) for x, n in zip(_features(), names))).toPandas()
+    found = _judged(sample, model, "label", scratch).select("carried", *(x.alias(n) for x, n in zip(_features(), names))).toPandas()
+    scratch.clear()
     if found.carried.nunique() > 1:
         model.weights = _logistic(found[names].to_numpy(), (found.carried == 1).to_numpy(float))
     else:
@@ -323,6 +329,6 @@ def fit(counted: DataFrame, calibration: DataFrame) -> Model:
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every whole text; a null text scores as an empty one."""
-    found = _judged(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), model, "doc_id")
+    found = _judged(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), model, "doc_id", Scratch(docs.sparkSession))
     total = sum((x * float(w) for x, w in zip(_features(), model.weights)), F.lit(0.0))
     return found.select(F.col("carried").alias("doc_id"), (1 / (1 + F.exp(-F.greatest(F.least(total, F.lit(30.0)), F.lit(-30.0))))).alias("score"))
