@@ -28,7 +28,7 @@ from gridledger.llm.lookup import Lookup
 from gridledger.llm.scratch import Scratch
 
 STEPS = (3, 5, 7)  # bytes of a word's beginnings; the whole word is the last step
-COMMON = 600_000  # entries at most that every task holds, the most frequent; the others are joined
+COMMON = 200_000  # entries at most that every task holds, the most frequent; the others are joined
 CALIBRATION = 20_000  # labelled texts that the logistic curve is fitted on, about
 DISCOUNT = 0.75  # of steps; pairs lose a whole count, so those seen once are left to the shared distribution
 MARKED = 1.5  # evidence beyond the median from which a word counts as marked
@@ -66,14 +66,26 @@ def _before(words: Words, hashes: np.ndarray) -> np.ndarray:
     return before
 
 
+def _short(words: Words) -> np.ndarray:
+    """Hashes of 48 bits, which keep the table of pairs small."""
+    return words.hashes() >> np.uint64(16)
+
+
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return before ^ (word << np.uint64(21) | word >> np.uint64(43))
+    return (before << np.uint64(16)) ^ (word << np.uint64(3)) | np.uint64(_PAIR)
+
+
+def _after(before: np.ndarray) -> np.ndarray:
+    return (before << np.uint64(16)) | np.uint64(_AFTER)
 
 
 def _pair_key() -> Column:
-    """The key of a pair, from the columns ``before`` and ``word``, as ``_pair`` makes it."""
-    turned = F.shiftleft("word", 21).bitwiseOR(F.shiftrightunsigned("word", 43))
-    return F.shiftleft(F.col("before").bitwiseXOR(turned), 3).bitwiseOR(F.lit(_PAIR))
+    """What ``_pair`` makes of the columns ``before`` and ``word``."""
+    return F.shiftleft("before", 16).bitwiseXOR(F.shiftleft("word", 3)).bitwiseOR(F.lit(_PAIR))
+
+
+def _after_key() -> Column:
+    return F.shiftleft("before", 16).bitwiseOR(F.lit(_AFTER))
 
 
 def _counts(rows: DataFrame, names: list[str], columns_of) -> DataFrame:
@@ -98,7 +110,7 @@ def _path(words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 def _neighbours(words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
-    hashes = words.hashes()
+    hashes = _short(words)
     before = _before(words, hashes)
     return _pair(before, hashes), [before, hashes]
 
@@ -161,7 +173,7 @@ def _history(pairs: DataFrame) -> DataFrame:
     )
     left = [F.when(F.col(f"all_{k}") > 0, F.log(F.try_divide(f"taken_{k}", f"all_{k}"))).otherwise(0.0) for k in _CLASSES]
     leaving = after.select(
-        F.shiftleft("before", 3).bitwiseOR(F.lit(_AFTER)).alias("key"), (F.col("all_toxic") + F.col("all_ordinary")).alias("n"), (left[0] - left[1]).alias("value")
+        _after_key().alias("key"), (F.col("all_toxic") + F.col("all_ordinary")).alias("n"), (left[0] - left[1]).alias("value")
     ).where("value != 0")
     follows = pairs.groupBy("word").agg(F.count("*").alias("kinds"))
     strong = pairs.where((F.col("toxic") > 1) | (F.col("ordinary") > 1)).join(after, "before").join(follows, "word")
@@ -214,10 +226,10 @@ def _evidence(model: Model):
                 value[left[known]] = values[at[known]]
                 left = left[~known]
             spelt = len(open_)
-            hashes = words.hashes()
+            hashes = _short(words)
             before = _before(words, hashes)
             paired = np.zeros(len(words))
-            for wanted in (_pair(before, hashes) * np.uint64(8) + np.uint64(_PAIR), before * np.uint64(8) + np.uint64(_AFTER)):
+            for wanted in (_pair(before, hashes), _after(before)):
                 at, known = find(wanted, every)
                 paired[known] += values[at[known]]
             ranked = np.append(value[np.lexsort((value, of))], 0.0)
