@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.files import file_date
 from ..operators.compare import row_fingerprint
+from ..operators.copies import repeat_rows
 from ..operators.joins import broadcast_if_small
 from ..operators.pricing import open_prices, priced_cells, usage_lines
 from ..schemas import DELIVERED_COLUMN_COUNT, ENTITIES, ENTITY_COLUMNS, HISTORY_TABLES, SOURCE_FILE, columns
@@ -131,10 +132,8 @@ def flag_duplicate_rows(spark: SparkSession, data_dir: str, load: str = "2020-05
     memory, however many copies it has.
     """
     cols = columns("contracts")
-    groups = read_load(spark, data_dir, "contracts", load).groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias("_n"))
-    return groups.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_k")).select(
-        *cols, (F.col("_k") > 1).alias("is_duplicate")
-    )
+    groups = read_load(spark, data_dir, "contracts", load).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    return repeat_rows(groups, F.col("_n"), "_k").select(*cols, (F.col("_k") > 0).alias("is_duplicate"))
 
 
 def replayed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

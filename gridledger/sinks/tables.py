@@ -34,7 +34,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_small_file(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return None
@@ -49,7 +49,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Creates a small file atomically: written under a temporary name, then renamed into place."""
     fs, jpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
@@ -69,7 +69,7 @@ def _pointer_name() -> str:
 
 def switch_version(spark: SparkSession, table_dir: str, version: str) -> None:
     """Makes ``version`` (a folder or file name inside ``table_dir``) the one readers see."""
-    _write_text(spark, os.path.join(table_dir, _pointer_name()), version)
+    write_small_file(spark, os.path.join(table_dir, _pointer_name()), version)
 
 
 def current_version_name(spark: SparkSession, table_dir: str) -> str | None:
@@ -78,7 +78,7 @@ def current_version_name(spark: SparkSession, table_dir: str) -> str | None:
         return None
     names = [str(s.getPath().getName()) for s in fs.listStatus(jpath)]
     pointers = sorted(n for n in names if n.startswith(POINTER_PREFIX) and not n.endswith(".tmp"))
-    return _read_text(spark, os.path.join(table_dir, pointers[-1])) if pointers else None
+    return read_small_file(spark, os.path.join(table_dir, pointers[-1])) if pointers else None
 
 
 def current_version_path(spark: SparkSession, table_dir: str) -> str | None:

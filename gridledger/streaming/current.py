@@ -3,32 +3,33 @@
 Each landed file holds the history rows of one delivered file. Every
 micro-batch folds its rows into the stored current table with the same rule as
 the batch job, ``latest(current ∪ batch)``, which is exact because the rule is
-idempotent; only the ids the file names are reduced again, the rest of the
-table is carried over without a shuffle. The new table is written as a fresh
-version folder and the table's pointer is switched only after the write
-finished, so readers never see a half-written table, a replayed batch produces the same table again, and the
-state is the stored table itself (no watermark, no state expiry: a row dated
-long ago still competes on its date).
+idempotent. The table lies in buckets of ids: only those that the file's ids fall
+into are read, reduced and written again, and a manifest then puts them in place
+of the old ones. So readers never see a half-written table, a replayed batch
+produces the same table again, and the state is the stored table itself (no
+watermark, no state expiry: a row dated long ago still competes on its date).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.versions import latest_versions, merge_into_current
+from ..operators.versions import latest_versions
 from ..schemas import columns, current_schema, history_schema
-from ..sinks.tables import read_current, replace_table
+from ..sinks.buckets import BucketedTable
+
+BUCKETS = 32  # of a new table; about one gigabyte each is a good size
 
 
-def fold_batch(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int, entity: str = "contracts") -> None:
+def fold_batch(spark: SparkSession, batch: DataFrame, table_dir: str, entity: str = "contracts", buckets: int = BUCKETS) -> None:
     cols = columns(entity)
-    existing = read_current(spark, table_dir, current_schema(entity))
-    rows = batch.select(*cols)
-    folded = latest_versions(rows, cols) if existing is None else merge_into_current(existing, rows, cols)
-    replace_table(folded, table_dir, version=f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}")
+    table = BucketedTable(spark, table_dir, current_schema(entity), buckets=buckets)
+    rows = batch.select(*cols).where(F.col("id").isNotNull() & F.col("modificationdate").isNotNull())
+    touched = table.buckets_of(rows)
+    if touched:
+        table.replace(latest_versions(table.read(touched).unionByName(rows), cols), touched)
 
 
 def start_current_table_stream(
@@ -38,15 +39,16 @@ def start_current_table_stream(
     checkpoint_dir: str,
     entity: str = "contracts",
     available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Starts the stream that refreshes the current table after every landed file."""
     stream = spark.readStream.schema(history_schema(entity)).option("maxFilesPerTrigger", 1).parquet(landing_dir)
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: fold_batch(df.sparkSession, df, table_dir, batch_id, entity)
+        lambda df, batch_id: fold_batch(df.sparkSession, df, table_dir, entity, buckets)
     ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_current_table(spark: SparkSession, table_dir: str, entity: str = "contracts") -> DataFrame | None:
-    return read_current(spark, table_dir, current_schema(entity))
+def read_current_table(spark: SparkSession, table_dir: str, entity: str = "contracts") -> DataFrame:
+    return BucketedTable(spark, table_dir, current_schema(entity)).read()
