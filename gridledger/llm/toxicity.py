@@ -1,7 +1,7 @@
 """Toxicity by two Kneser-Ney models, one of toxic and one of ordinary texts.
 
 A word is predicted in two ways. From the word before it: pairs of words are
-counted in both classes, and what discounting takes from them goes to a
+counted in both classes, and what discounting takes from them (a whole count) goes to a
 distribution that the classes share, the number of different words that each word
 follows. And from its own letters: a path leads over its first letters to the
 whole word, so a rare word, or one never seen, is judged by the words that begin
@@ -28,9 +28,8 @@ from gridledger.llm.lookup import Lookup
 from gridledger.llm.scratch import Scratch
 
 STEPS = (3, 5, 7)  # bytes of a word's beginnings; the whole word is the last step
-COMMON = 200_000  # entries at most that every task holds, the most frequent; the others are joined
+COMMON = 1_000_000  # entries at most that every task holds, the most frequent; the others are joined
 CALIBRATION = 20_000  # labelled texts that the logistic curve is fitted on, about
-DISCOUNT = 0.75  # of steps; pairs lose a whole count, so those seen once are left to the shared distribution
 MARKED = 1.5  # evidence beyond the median from which a word counts as marked
 FILTER_BITS = 25  # the filter of rarer entries has two to this power bits, at any size of the model
 _LAST = len(STEPS)
@@ -124,41 +123,34 @@ def _spelling(words: DataFrame, weight: float, scratch: Scratch) -> tuple[DataFr
     """Entries of all path steps, and the evidence of a word that leaves the path at once.
 
     ``words``, a table of ``scratch`` that is dropped on the way, has the keys of each
-    word's steps and its counts; ordinary ones are multiplied by ``weight``. An
-    entry's value is the evidence of a word that no longer step is known of.
+    word's steps and its counts; ordinary ones are multiplied by ``weight``. Entries
+    add up: an entry's value is what changes in a word's evidence once that step is known.
     """
     steps = F.array(*(F.struct(F.col(f"k{k}").alias("key"), (F.col(f"k{k - 1}") if k else F.lit(0)).alias("parent")) for k in range(_LAST + 1)))
     nodes = scratch.save(
-        words.select("toxic", (F.col("ordinary") * weight).alias("ordinary"), F.posexplode(steps).alias("step", "x"))
-        .groupBy("step", "x.key", "x.parent")
+        words.select("toxic", (F.col("ordinary") * weight).alias("ordinary"), F.explode(steps).alias("x"))
+        .groupBy("x.key", "x.parent")
         .agg(*(F.sum(k).alias(k) for k in _CLASSES), F.count("*").alias("words"))
     )
     scratch.drop(words)
-    here = {"toxic": (F.col("toxic") > 0).cast("double"), "ordinary": 1 - F.exp(-F.col("ordinary"))}
-    below = scratch.save(
-        nodes.groupBy("parent").agg(
-            F.sum("words").alias("all_words"),
-            *(F.sum(k).alias(f"all_{k}") for k in _CLASSES),
-            *((DISCOUNT * F.sum(here[k])).alias(f"taken_{k}") for k in _CLASSES),
-        )
+    taken = {k: F.least(F.col(k), F.lit(1.0)) for k in _CLASSES}
+    below = nodes.groupBy("parent").agg(
+        F.sum("words").alias("all_words"),
+        *(F.sum(k).alias(f"all_{k}") for k in _CLASSES),
+        *(F.sum(taken[k]).alias(f"taken_{k}") for k in _CLASSES),
     )
     left = [F.when(F.col(f"all_{k}") > 0, F.try_divide(f"taken_{k}", f"all_{k}")).otherwise(1.0) for k in _CLASSES]
-    leaving = below.select(F.col("parent").alias("key"), F.log(left[0] / left[1]).alias("leaving"))
-    root = leaving.where("key = 0").first()
+    below = below.withColumn("leaving", F.log(left[0] / left[1]))
+    root = below.where("parent = 0").select("leaving").first()
     if root is None:
         return None, 0.0
     shared = F.col("words") / F.col("all_words")
-    logs = [_log_share(F.col(k) - DISCOUNT * here[k], F.col(f"taken_{k}"), F.col(f"all_{k}"), shared) for k in _CLASSES]
-    own = nodes.join(below, "parent").select("step", "key", "parent", (F.col("toxic") + F.col("ordinary")).alias("n"), (logs[0] - logs[1]).alias("ratio"))
-    found, above = None, None
-    for step in range(_LAST + 1):
-        level = own.where(F.col("step") == step)
-        level = level.withColumn("evidence", F.col("ratio")) if above is None else level.join(above, "parent").withColumn("evidence", F.col("ratio") + F.col("so_far"))
-        level = scratch.save(level.select("key", "n", "evidence"))
-        above = level.select(F.col("key").alias("parent"), F.col("evidence").alias("so_far"))
-        entries = level.join(leaving, "key", "left").select("key", "n", (F.col("evidence") + F.coalesce("leaving", F.lit(0.0))).alias("value"))
-        found = entries if found is None else found.union(entries)
-    return found, root["leaving"]
+    logs = [_log_share(F.col(k) - taken[k], F.col(f"taken_{k}"), F.col(f"all_{k}"), shared) for k in _CLASSES]
+    # A step that keeps no count in either class changes nothing, nor does any after it.
+    strong = nodes.where((F.col("toxic") > 1) | (F.col("ordinary") > 1))
+    own = strong.join(below, "parent").select("key", (F.col("toxic") + F.col("ordinary")).alias("n"), (logs[0] - logs[1] - F.col("leaving")).alias("change"))
+    further = below.select(F.col("parent").alias("key"), "leaving")
+    return own.join(further, "key", "left").select("key", "n", (F.col("change") + F.coalesce("leaving", F.lit(0.0))).alias("value")), root["leaving"]
 
 
 def _history(pairs: DataFrame) -> DataFrame:
@@ -192,12 +184,13 @@ def _split(entries: DataFrame, root: float) -> Model:
             break
         least = row["level"]
     common = F.lit(False) if least is None else level >= F.lit(least)
-    held = entries.where(common).select("key", "value").toPandas().drop_duplicates("key")
+    held = entries.where(common).select("key", "value").toArrow()
     rare = entries.where(~common).select("key", "value")
     slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    bits = rare.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toPandas()
-    model = Model(held["key"].to_numpy().view(np.uint64), held["value"].to_numpy(np.float64), root, rare)
-    model.filter[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    bits = rare.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
+    keys, first = np.unique(held["key"].to_numpy().view(np.uint64), return_index=True)
+    model = Model(keys, held["value"].to_numpy()[first].astype(np.float64), root, rare)
+    model.filter[bits["at"].to_numpy()] = bits["bits"].to_numpy()
     return model
 
 
@@ -208,30 +201,35 @@ def _evidence(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Lookup(keys)
 
-        def find(wanted: np.ndarray, spots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            at = table.find(wanted)
+        def rarer(wanted: np.ndarray, spots: np.ndarray) -> np.ndarray:
+            """Note those of ``wanted`` that the rarer entries may hold."""
             slot = (wanted >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            maybe = (at < 0) & ((bits[slot >> 6] >> (slot & 63)) & 1 == 1)
+            maybe = (bits[slot >> 6] >> (slot & 63)) & 1 == 1
             open_.append((spots[maybe], wanted[maybe]))
-            return at, at >= 0
+            return spots[maybe]
 
         for batch in slices(batches):
             open_: list[tuple[np.ndarray, np.ndarray]] = []
             words = Words(*_letters(text_bytes(batch.column(2))))
             n, every = np.diff(words.first), np.arange(len(words))
             of = np.repeat(np.arange(len(n)), n)
-            value, left = np.full(len(words), root), every
-            for step in range(_LAST, -1, -1):
-                at, known = find(_keys(words, step)[left], left)
-                value[left[known]] = values[at[known]]
-                left = left[~known]
+            value, held, rare = np.full(len(words), root), every, every[:0]
+            for step in range(_LAST + 1):
+                # A step is at least as frequent as all that follow it.
+                wanted = _keys(words, step)
+                at = table.find(wanted[held])
+                rare = np.concatenate((held[at < 0], rare))
+                held, at = held[at >= 0], at[at >= 0]
+                value[held] += values[at]
+                rare = rarer(wanted[rare], rare)
             spelt = len(open_)
             hashes = _short(words)
             before = _before(words, hashes)
             paired = np.zeros(len(words))
             for wanted in (_pair(before, hashes), _after(before)):
-                at, known = find(wanted, every)
-                paired[known] += values[at[known]]
+                at = table.find(wanted)
+                paired[at >= 0] += values[at[at >= 0]]
+                rarer(wanted[at < 0], every[at < 0])
             ranked = np.append(value[np.lexsort((value, of))], 0.0)
             median = np.where(n > 0, ranked[np.minimum(words.first[:-1] + n // 2, len(words))], 0.0)
             value -= median[of]
@@ -245,8 +243,8 @@ def _evidence(model: Model):
             )
             offsets = np.searchsorted(of[spots], np.arange(len(n) + 1)).astype(np.int32)
             yield pa.record_batch(
-                [batch.column(0), batch.column(1), *map(pa.array, (n, median.astype(np.float32), *sums)), pa.ListArray.from_arrays(pa.array(offsets), inside)],
-                names=["row", "carried", "n", "median", *_SUMS, "open"],
+                [batch.column(0), batch.column(1), *map(pa.array, (n, *sums)), pa.ListArray.from_arrays(pa.array(offsets), inside)],
+                names=["row", "carried", "n", *_SUMS, "open"],
             )
 
     return run
@@ -269,22 +267,17 @@ FEATURES = 11
 def _judged(rows: DataFrame, model: Model, carried: str, scratch: Scratch) -> DataFrame:
     """``carried`` (a long column) of each row, the number of its words and the sums of their evidence."""
     texts = rows.select(F.monotonically_increasing_id().alias("row"), F.col(carried).cast("long").alias("carried"), "text")
-    fields = "row long, carried long, n long, median float, " + ", ".join(f"{s} double" for s in _SUMS)
+    fields = "row long, carried long, n long, " + ", ".join(f"{s} double" for s in _SUMS)
     found = texts.mapInArrow(_evidence(model), f"{fields}, open array<struct<key: long, spot: int, base: float>>")
     if model.rare is None:
         return found
     found = scratch.save(found)
-    # Of a word's steps the longest known one counts; a pair and the word before it add up.
-    step = F.col("key").bitwiseAND(7)
     # All of a text's entries meet in one shuffle, which serves both groupings.
-    met = found.select("row", "median", F.inline("open")).join(model.rare, "key").repartition("row")
-    pair = step > _LAST
-    words = met.groupBy("row", "spot", pair.alias("pair")).agg(
-        F.first("base").cast("double").alias("base"), (F.max_by("value", step) - F.first("median")).alias("longest"), F.sum("value").alias("added")
-    )
-    value = F.when(F.col("pair"), F.col("base") + F.col("added")).otherwise(F.col("longest"))
-    marked = F.greatest(value - MARKED, F.lit(0.0)) - F.greatest(F.col("base") - MARKED, F.lit(0.0))
-    more = [F.sum(F.when(F.col("pair") == kind, x)).alias(f"more_{s}") for s, (kind, x) in zip(_SUMS, ((k, x) for k in (False, True) for x in (value - F.col("base"), marked)))]
+    met = found.select("row", F.inline("open")).join(model.rare, "key").repartition("row")
+    pair = F.col("key").bitwiseAND(7) > _LAST
+    words = met.groupBy("row", "spot", pair.alias("pair")).agg(F.first("base").cast("double").alias("base"), F.sum("value").alias("added"))
+    marked = F.greatest(F.col("base") + F.col("added") - MARKED, F.lit(0.0)) - F.greatest(F.col("base") - MARKED, F.lit(0.0))
+    more = [F.sum(F.when(F.col("pair") == kind, x)).alias(f"more_{s}") for s, (kind, x) in zip(_SUMS, ((k, x) for k in (False, True) for x in (F.col("added"), marked)))]
     sums = words.groupBy("row").agg(*more)
     return found.drop("open").join(sums, "row", "left").select(
         "carried", "n", *((F.col(s) + F.coalesce(f"more_{s}", F.lit(0.0))).alias(s) for s in _SUMS)
@@ -330,10 +323,11 @@ def fit(counted: DataFrame, calibration: DataFrame) -> Model:
     share = min(1.0, CALIBRATION / max(1, rows.count()))
     sample = rows.where(F.pmod(F.xxhash64("text", F.lit("fit")), F.lit(1 << 20)) < share * (1 << 20))
     names = [f"x{k}" for k in range(FEATURES)]
-    found = _judged(sample, model, "label", scratch).select("carried", *(x.alias(n) for x, n in zip(_features(), names))).toPandas()
+    found = _judged(sample, model, "label", scratch).select("carried", *(x.alias(n) for x, n in zip(_features(), names))).toArrow()
     scratch.clear()
-    if found.carried.nunique() > 1:
-        model.weights = _logistic(found[names].to_numpy(), (found.carried == 1).to_numpy(float))
+    toxic = found["carried"].to_numpy() == 1
+    if 0 < toxic.sum() < len(toxic):
+        model.weights = _logistic(np.column_stack([found[n].to_numpy() for n in names]), toxic.astype(float))
     else:
         model.weights = np.array([-3.0, 1.0] + [0.0] * (FEATURES - 2))
     return model
