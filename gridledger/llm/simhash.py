@@ -82,8 +82,9 @@ def close_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
     a, b = (filed.select("variant", "part", F.col("fingerprint").alias(x)) for x in "ab")
     differ = F.col("a").bitwiseXOR(F.col("b"))
     wildcard = F.element_at(F.lit([_signed(w) for w in wild]), F.col("variant") + 1)
+    # Spark judges the size of a side by its fingerprints, not by their many signatures, and would broadcast it.
     return (
-        a.join(b, ["variant", "part"])
+        a.join(b.hint("merge"), ["variant", "part"])
         .where((F.col("a") < F.col("b")) & (F.bit_count(differ) <= distance) & (differ.bitwiseAND(wildcard) == wildcard))
         .select("a", "b")
         .distinct()
