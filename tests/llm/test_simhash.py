@@ -47,5 +47,11 @@ def test_every_close_pair_is_found(spark):
     }
 
 
+def test_signatures_are_never_broadcast(spark, capsys):
+    # A few fingerprints look small, yet each has a hundred signatures.
+    simhash.close_pairs(spark.range(1000).withColumnRenamed("id", "fingerprint")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_empty_table(no_docs):
     assert simhash.near_duplicates(no_docs).collect() == []
