@@ -1,9 +1,9 @@
 """Documents that hold benchmark passages, also in other words.
 
 Passages of all documents become TF-IDF vectors over the benchmark's terms. A
-randomised singular value decomposition, summed up in Spark over a sample of
-different passages, gives the directions in which terms go together. Every
-passage is a candidate for the items close to it by the cosine there, and also
+randomised singular value decomposition, summed up in Spark over all different
+passages, gives the directions in which terms go together. Every passage is a
+candidate for the items close to it by the cosine there, and also
 for those of whose weight it covers half, as surrounding text can hide an item
 from the cosine. Both are compared word by word: by their longest common
 subsequence, and by whether the item's answer is there.
@@ -26,7 +26,7 @@ from gridledger.llm.scratch import Scratch
 
 STRIDE = 64  # a passage has two strides; longer items are searched in parts of one
 RANK = 64  # latent dimensions
-FITTED = 100_000  # different passages that the directions are fitted on, about
+COMMON = 0.01  # share of a block's passages from which on a term's weights are multiplied as a full column
 CLOSE = 0.5  # least latent cosine of a candidate
 ITEMS = 5_000  # items searched at once; more are taken in blocks
 SHORTEST = 8  # words; chance repeats parts of shorter items, so these must be there word for word
@@ -147,13 +147,23 @@ def _add(start: np.ndarray, column: np.ndarray, value: np.ndarray, probe: np.nda
     """Add Y'Y and Y'A to ``into``, where A has the given rows and Y = A x ``probe``."""
     if not len(start):
         return
-    y = np.add.reduceat(probe[column] * value[:, None], start)
-    rank = probe.shape[1]
+    rank, rows = probe.shape[1], len(start)
+    row = np.repeat(np.arange(rows), np.diff(np.append(start, len(column))))
+    # Few terms make most entries: these are full columns, the others stay sparse.
+    often = np.bincount(column, minlength=len(probe)) > COMMON * rows
+    common, full = np.flatnonzero(often), often[column]
+    dense = np.zeros((rows, len(common)), dtype=np.float32)
+    dense[row[full], np.searchsorted(common, column[full])] = value[full]
+    y = dense @ probe[common]
+    row, column, value = row[~full], column[~full], value[~full, None]
+    if len(row):
+        some, at = np.unique(row, return_index=True)
+        y[some] += np.add.reduceat(probe[column] * value, at)
+        order = np.argsort(column, kind="stable")
+        terms, at = np.unique(column[order], return_index=True)
+        into[:, rank + terms] += np.add.reduceat(y[row[order]] * value[order], at).T
     into[:, :rank] += y.T @ y
-    row = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(column))))
-    order = np.argsort(column, kind="stable")
-    terms, at = np.unique(column[order], return_index=True)
-    into[:, rank + terms] += np.add.reduceat(y[row[order]] * value[order, None], at).T
+    into[:, rank + common] += y.T @ dense
 
 
 def _latent(passages: DataFrame, idf: np.ndarray, own: tuple) -> np.ndarray:
@@ -169,8 +179,8 @@ def _latent(passages: DataFrame, idf: np.ndarray, own: tuple) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((rank, rank + n))
         for batch in batches:
-            for at in range(0, batch.num_rows, 2_000):
-                _add(*_weighted(*_entries(batch.column(0).slice(at, 2_000)), idf)[:3], probe, total)
+            for at in range(0, batch.num_rows, 1_000):
+                _add(*_weighted(*_entries(batch.column(0).slice(at, 1_000)), idf)[:3], probe, total)
         rows = [row.astype(np.float32).tobytes() for row in total]
         yield pa.record_batch([pa.array(np.arange(rank)), pa.array(rows, pa.binary())], names=["row", "part"])
 
@@ -270,8 +280,7 @@ def _search(texts: DataFrame, rows: list) -> DataFrame | None:
     value = [(1 + np.log(times)) * idf[terms] for terms, times in sets]
     sizes = np.array([len(v) for v in value])
     own = (np.cumsum(sizes) - sizes, np.concatenate([t for t, _ in sets]), np.concatenate([v / np.linalg.norm(v) for v in value]).astype(np.float32))
-    drawn = F.pmod(F.xxhash64("terms", F.lit("fit")), F.lit(1 << 20)) < min(1.0, FITTED / max(1, passages)) * (1 << 20)
-    latent = _latent(different.where(drawn), idf, own)
+    latent = _latent(different, idf, own)
     scratch.drop(different)
     directions, coverage = _unit(*own, latent), _Coverage([t for t, _ in sets], idf)
 

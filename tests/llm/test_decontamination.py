@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from gridledger.llm import decontamination
 
 
@@ -59,6 +62,28 @@ def test_surroundings_made_of_other_items_words_hide_nothing(spark, word):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(k, k) for k in range(20)}
 
 
+def test_directions_are_fitted_on_every_different_passage(spark, word, monkeypatch):
+    seen, fit = [], decontamination._latent
+    monkeypatch.setattr(decontamination, "_latent", lambda passages, *rest: seen.append(passages.count()) or fit(passages, *rest))
+    benchmark = spark.createDataFrame([(1, " ".join(word(20, 1)))], "item_id long, text string")
+    name = F.translate(F.col("id").cast("string"), "0123456789", "klmnopqrst")
+    docs = spark.range(250_000).select(F.col("id").alias("doc_id"), F.concat(name, F.lit(" " + " ".join(word(3, 1)))).alias("text"))
+    assert decontamination.find_leaks(docs, benchmark).count() == 0
+    assert seen == [250_000]
+
+
+def test_sums_of_common_and_rare_terms_match_the_whole_matrix():
+    chance = np.random.default_rng(1)
+    matrix = ((chance.random((500, 40)) < np.r_[np.full(20, 0.4), np.full(20, 0.004)]) * chance.random((500, 40))).astype(np.float32)
+    matrix = matrix[matrix.any(axis=1)]
+    row, column = np.nonzero(matrix)
+    probe = chance.standard_normal((40, 5)).astype(np.float32)
+    sums = np.zeros((5, 45))
+    decontamination._add(np.unique(row, return_index=True)[1], column, matrix[row, column], probe, sums)
+    y = matrix @ probe
+    assert np.allclose(sums, np.hstack([y.T @ y, y.T @ matrix]), rtol=1e-4, atol=1e-3)
+
+
 def test_short_items_are_found_word_for_word(spark):
     # Questions and documents are made up for this test.
     items = [(1, "What is 12 + 7?"), (2, "Name the capital."), (3, "\u6c34\u7684\u6cb8\u70b9\u662f\u591a\u5c11\uff1f"), (4, "12 * 3.5 = ?"), (5, "?!"), (6, "name the capital")]
