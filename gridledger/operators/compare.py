@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NEW_SIDE = "_is_new"
@@ -83,6 +83,19 @@ def tag_two_loads(new: DataFrame, old: DataFrame, value_columns: Sequence[str])
     return new.select(*cols, F.lit(1).alias(NEW_SIDE)).unionByName(old.select(*cols, F.lit(0).alias(NEW_SIDE)))
 
 
+#: Names of the two numbers that stand for a whole row.
+DIGEST = ["_digest_a", "_digest_b"]
+
+
+def row_digest(value_columns: Sequence[str]) -> list[Column]:
+    """128 bits that tell different rows apart, NULL from any value too, as the columns ``DIGEST``.
+
+    Comparisons that only count rows shuffle these instead of the values.
+    """
+    missing = [F.col(c).isNull() for c in value_columns]
+    return [F.xxhash64(F.lit(k), *value_columns, *missing).alias(name) for k, name in enumerate(DIGEST)]
+
+
 def row_fingerprint(value_columns: Sequence[str]):
     """A 64-bit hash of a whole row that tells NULL apart from any value."""
     null_mask = F.concat_ws("", *[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in value_columns])

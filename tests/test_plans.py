@@ -3,7 +3,9 @@
 import pytest
 
 from gridledger.plans import changes, current, delivery, revenue
+from gridledger.operators.compare import row_digest
 from gridledger.operators.pricing import contract_lines, revenue_per_contract
+from gridledger.schemas import HISTORY_TABLES, history_schema
 
 
 def plan_text(df):
@@ -48,3 +50,17 @@ def test_reports_read_only_needed_columns(spark, sf_small):
     contracts, products, prices = revenue._currents(spark, sf_small)
     text = plan_text(revenue.priced_usage_lines_from(contracts, products, prices))
     assert "cancellationreason" not in text
+
+
+@pytest.mark.parametrize("job", [changes.new_rows_by_snapshot, changes.status_transitions])
+def test_counts_of_changed_rows_shuffle_digests_instead_of_values(spark, tmp_path, job):
+    for entity, table in HISTORY_TABLES.items():
+        spark.createDataFrame([], history_schema(entity)).write.parquet(str(tmp_path / f"{table}.parquet"))
+    grouped = [line for line in plan_text(job(spark, str(tmp_path))).splitlines() if "Aggregate(keys" in line or "Exchange" in line]
+    assert grouped and not any("city#" in line for line in grouped)
+
+
+def test_digests_tell_null_from_values_and_places(spark):
+    rows = [(None, "a"), ("a", None), ("", "a"), ("a", ""), (None, None), ("", ""), ("a", "a"), ("aa", None)]
+    table = spark.createDataFrame(rows + rows, "x string, y string")
+    assert table.select(*row_digest(["x", "y"])).distinct().count() == len(rows)
