@@ -80,6 +80,11 @@ def incremental_latest_replay(spark: SparkSession, data_dir: str, warehouse: str
     loads = read_loads(spark, data_dir, "contracts")
     # The load dates are one per month: a short list of metadata, not data.
     dates = [r[0] for r in loads.select(SNAPSHOT_DATE).distinct().orderBy(SNAPSHOT_DATE).collect()]
+    if not all(has_version(spark, os.path.join(replay_dir, day.isoformat())) for day in dates):
+        # Each step then reads its own load's files, not the whole history.
+        by_date = os.path.join(replay_dir, "loads")
+        replace_table(loads, by_date, partition_by=[SNAPSHOT_DATE])
+        loads = read_current(spark, by_date, current_schema("contracts").add(SNAPSHOT_DATE, T.DateType()))
     previous = None
     for day in dates:
         step_dir = os.path.join(replay_dir, day.isoformat())

@@ -108,6 +108,15 @@ def test_late_file_corrects_replay_and_merge(spark, warehouse):
     assert sizes() == [2, 3] and merged() == [1, 2, 3]
 
 
+def test_replay_keeps_each_load_apart(spark, tmp_path):
+    rows = [contract(1, "2020-11-01", "20201201"), contract(2, "2020-12-05", "20210101"), contract(1, "2020-11-01", "20210101")]
+    put(typed(spark, "contracts", rows), str(tmp_path / "data"), "contract_snapshots")
+    sizes = history.incremental_latest_replay(spark, str(tmp_path / "data"), str(tmp_path / "tables")).collect()
+    assert [r.current_rows for r in sorted(sizes)] == [1, 2]
+    kept = (tmp_path / "tables").glob("replay/contracts/*/loads/*/snapshot_date=*")
+    assert sorted(p.name for p in kept) == ["snapshot_date=2020-12-01", "snapshot_date=2021-01-01"]
+
+
 def test_very_large_price_does_not_stop_the_report(spark):
     folder = tempfile.mkdtemp(prefix="gridledger-price-")
     more = {"createdat": "2020-11-01", "usage": "2", "productid": "1", "energy": "gas"}
