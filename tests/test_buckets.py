@@ -36,6 +36,19 @@ def test_a_write_leaves_other_buckets_and_earlier_readers_alone(spark):
     assert {r.id: r.name for r in now} == {k: "new" if k == 7 else f"old {k}" for k in range(200)} and len(now) == 200
 
 
+def test_added_rows_lie_beside_the_stored_ones(spark):
+    folder = tempfile.mkdtemp(prefix="gridledger-buckets-")
+    rows = spark.createDataFrame([(k, "first") for k in range(50)], "id long, name string")
+    table = BucketedTable(spark, folder, rows.schema, buckets=4)
+    table.add(rows)
+    table.add(rows.where("false"))
+    before, more = data_files(folder), rows.where("id = 7").withColumn("name", F.lit("second"))
+    table.add(more)
+    again = BucketedTable(spark, folder, rows.schema)
+    assert len(data_files(folder) - before) == 1 and again.added_to(1) == table.buckets_of(more)
+    assert Counter(tuple(r) for r in again.read().collect()) == Counter([(k, "first") for k in range(50)] + [(7, "second")])
+
+
 def test_rows_are_repeated_in_runs(spark):
     counts = {"none": 0, "one": 1, "full": 10, "more": 11, "many": 2345, None: 3}
     groups = spark.createDataFrame(list(counts.items()), "name string, n long")
