@@ -10,6 +10,7 @@ Consecutive loads are paired through a small date map (one row per load date
 of an entity, with its previous and next load date). Each history row is
 emitted once as part of its own load and once as the "old" side of the next
 load, so every comparison of every month runs in the same single aggregation.
+Comparisons of ids deal the rows out by id and look at each id's next load there.
 """
 
 from __future__ import annotations
@@ -38,16 +39,12 @@ def load_date_map(loads: DataFrame, date_col: str = "snapshot_date") -> DataFram
     )
 
 
-def paired_loads(
-    loads: DataFrame, value_columns: Sequence[str], date_col: str = "snapshot_date", all_loads: DataFrame | None = None
-) -> DataFrame:
+def paired_loads(loads: DataFrame, value_columns: Sequence[str], date_col: str = "snapshot_date", all_loads: DataFrame | None = None) -> DataFrame:
     """Rows tagged with the comparison they belong to.
 
     Output columns: ``pair_date`` (the later load of a compared pair),
     ``_is_new`` (1 for rows of the later load, 0 for rows of the earlier one)
-    and the value columns. The earliest load appears only as an old side. When
-    ``loads`` has been filtered, ``all_loads`` gives the rows whose dates count,
-    so that a load without any row left is still a load.
+    and the value columns. The earliest load appears only as an old side.
     """
     # One row for each month, so always small.
     dates = F.broadcast(load_date_map(loads if all_loads is None else all_loads, date_col))
@@ -62,6 +59,32 @@ def paired_loads(
     )
 
 
+def next_loads(loads: DataFrame, aggregates: dict[str, Column], date_col: str = "snapshot_date") -> DataFrame:
+    """What each id had in a load beside what it had in the next one.
+
+    ``aggregates`` sum up an id's rows in one load. Output: ``id``, ``pair_date``
+    (the later load), ``listed`` (whether it has the id), the aggregates, and those
+    of the later load as ``next_<name>``, NULL if it lacks the id. Rows are dealt
+    out by id once; an id has one row a load from there on.
+    """
+    # One row for each month, so always small.
+    dates = F.broadcast(load_date_map(loads, date_col).select("_map_date", "next_date"))
+    dealt = loads.where(F.col("id").isNotNull()).repartition("id")
+    found = [c.alias(name) for name, c in aggregates.items()]
+    per_load = dealt.groupBy("id", date_col).agg(*found) if found else dealt.select("id", date_col).distinct()
+    w = Window.partitionBy("id").orderBy(date_col)
+    ahead = per_load.select("*", F.lead(date_col).over(w).alias("_next"), *(F.lead(n).over(w).alias(f"_next_{n}") for n in aggregates))
+    pairs = ahead.join(dates, F.col(date_col) == F.col("_map_date")).where(F.col("next_date").isNotNull())
+    listed = F.col("_next").eqNullSafe(F.col("next_date"))
+    return pairs.select(
+        "id",
+        F.col("next_date").alias(PAIR_DATE),
+        listed.alias("listed"),
+        *aggregates,
+        *(F.when(listed, F.col(f"_next_{n}")).alias(f"next_{n}") for n in aggregates),
+    )
+
+
 def side_counts(tagged: DataFrame, group_columns: Sequence[str]) -> DataFrame:
     """Per group: ``n_new`` and ``n_old`` row counts."""
     return tagged.groupBy(*group_columns).agg(
@@ -96,6 +119,18 @@ def row_digest(value_columns: Sequence[str]) -> list[Column]:
     return [F.xxhash64(F.lit(k), *value_columns, *missing).alias(name) for k, name in enumerate(DIGEST)]
 
 
+def only_row(loads: DataFrame, value_columns: Sequence[str], told_apart_by: Sequence[str]) -> DataFrame:
+    """Values of the ids that have one distinct row in a load and one in the next, as ``next_loads`` gives them.
+
+    Rows are distinct if they differ in ``told_apart_by``; of these columns just a digest travels.
+    """
+    slim = loads.select("snapshot_date", "id", *value_columns, row_digest(told_apart_by)[0])
+    digest = F.col(DIGEST[0])
+    values = {c: F.first(c) for c in value_columns}
+    sides = next_loads(slim, {**values, "_one": F.min(digest) == F.max(digest)})
+    return sides.where("_one and next__one")
+
+
 def row_fingerprint(value_columns: Sequence[str]):
     """A 64-bit hash of a whole row that tells NULL apart from any value."""
     null_mask = F.concat_ws("", *[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in value_columns])
