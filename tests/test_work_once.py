@@ -33,6 +33,7 @@ def plan(df):
 
 EXPECTED = {
     "changed_columns_by_snapshot": [(dt.date(2020, 3, 1), 1, ["status", "modificationdate"])],
+    "status_transitions": [(dt.date(2020, 3, 1), "indelivery", "cancelled", 1)],
 }
 
 
