@@ -35,6 +35,7 @@ EXPECTED = {
     "changed_columns_by_snapshot": [(dt.date(2020, 3, 1), 1, ["status", "modificationdate"])],
     "status_transitions": [(dt.date(2020, 3, 1), "indelivery", "cancelled", 1)],
     "version_date_regressions": [("contracts", 1, dt.date(2020, 3, 1), dt.date(2020, 1, 5), dt.date(2019, 1, 1))],
+    "removed_ids_by_snapshot": [("contracts", dt.date(2020, 2, 1), 2)],
 }
 
 
