@@ -39,7 +39,7 @@ def load_date_map(loads: DataFrame, date_col: str = "snapshot_date") -> DataFram
     )
 
 
-def paired_loads(loads: DataFrame, value_columns: Sequence[str], date_col: str = "snapshot_date", all_loads: DataFrame | None = None) -> DataFrame:
+def paired_loads(loads: DataFrame, value_columns: Sequence[str], date_col: str = "snapshot_date") -> DataFrame:
     """Rows tagged with the comparison they belong to.
 
     Output columns: ``pair_date`` (the later load of a compared pair),
@@ -47,7 +47,7 @@ def paired_loads(loads: DataFrame, value_columns: Sequence[str], date_col: str =
     and the value columns. The earliest load appears only as an old side.
     """
     # One row for each month, so always small.
-    dates = F.broadcast(load_date_map(loads if all_loads is None else all_loads, date_col))
+    dates = F.broadcast(load_date_map(loads, date_col))
     tagged = loads.join(dates, F.col(date_col) == F.col("_map_date"), "inner")
     sides = F.array(
         F.struct(F.when(F.col("prev_date").isNotNull(), F.col(date_col)).alias("d"), F.lit(1).alias("n")),

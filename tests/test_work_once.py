@@ -36,6 +36,7 @@ EXPECTED = {
     "status_transitions": [(dt.date(2020, 3, 1), "indelivery", "cancelled", 1)],
     "version_date_regressions": [("contracts", 1, dt.date(2020, 3, 1), dt.date(2020, 1, 5), dt.date(2019, 1, 1))],
     "removed_ids_by_snapshot": [("contracts", dt.date(2020, 2, 1), 2)],
+    "monthly_churn_rate": [(dt.date(2020, 2, 1), 3, 1, 1 / 3), (dt.date(2020, 3, 1), 2, 1, 0.5)],
 }
 
 
