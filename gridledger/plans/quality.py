@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.files import file_date
-from ..operators.compare import row_fingerprint
+from ..operators.compare import DIGEST, row_digest, row_fingerprint
 from ..operators.copies import repeat_rows
 from ..operators.joins import broadcast_if_small
 from ..operators.pricing import open_prices, priced_cells, usage_lines
@@ -103,8 +103,8 @@ def rerun_duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose every row value appears at least twice: the whole file was appended again."""
     frames = []
     for e in ENTITIES:
-        cols = columns(e)
-        groups = read_history(spark, data_dir, e).groupBy(SOURCE_FILE, *cols).agg(F.count(F.lit(1)).alias("_n"))
+        rows = read_history(spark, data_dir, e).select(SOURCE_FILE, *row_digest(columns(e)))
+        groups = rows.groupBy(SOURCE_FILE, *DIGEST).agg(F.count(F.lit(1)).alias("_n"))
         times = groups.groupBy(SOURCE_FILE).agg(F.min("_n").alias("times"))
         frames.append(times.where(F.col("times") >= 2).select(F.lit(e).alias("entity"), SOURCE_FILE, "times"))
     return _union_all(frames)

@@ -50,3 +50,12 @@ def test_no_row_is_doubled_to_compare_an_id_with_its_next_load(spark, folder, na
 def test_an_id_that_skips_a_load_is_not_listed_in_it(spark, folder):
     sides = next_loads(changes.read_loads(spark, folder, "contracts"), {"n": F.count("*")})
     assert sides.where("id = 2").select(PAIR_DATE, "listed", "n", "next_n").collect() == [(dt.date(2020, 2, 1), False, 1, None)]
+
+
+@pytest.mark.parametrize("name", ["rerun_duplicate_loads"])
+def test_repeated_rows_are_counted_by_digest(spark, folder, name):
+    found = getattr(quality, name)(spark, folder)
+    grouped = [line for line in plan(found).splitlines() if "Aggregate [" in line]
+    assert grouped and not any("cancellationreason" in line for line in grouped)
+    if name == "snapshot_has_duplicates":
+        assert [r.has_duplicates for r in found.collect()] == [True] * 3
