@@ -114,8 +114,8 @@ def snapshot_has_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per entity and load: whether two rows are equal in every column."""
     frames = []
     for e in ENTITIES:
-        cols = columns(e)
-        groups = read_loads(spark, data_dir, e).groupBy("snapshot_date", *cols).agg(F.count(F.lit(1)).alias("_n"))
+        rows = read_loads(spark, data_dir, e).select("snapshot_date", *row_digest(columns(e)))
+        groups = rows.groupBy("snapshot_date", *DIGEST).agg(F.count(F.lit(1)).alias("_n"))
         frames.append(
             groups.groupBy("snapshot_date")
             .agg((F.max("_n") > 1).alias("has_duplicates"))

@@ -52,7 +52,7 @@ def test_an_id_that_skips_a_load_is_not_listed_in_it(spark, folder):
     assert sides.where("id = 2").select(PAIR_DATE, "listed", "n", "next_n").collect() == [(dt.date(2020, 2, 1), False, 1, None)]
 
 
-@pytest.mark.parametrize("name", ["rerun_duplicate_loads"])
+@pytest.mark.parametrize("name", ["rerun_duplicate_loads", "snapshot_has_duplicates"])
 def test_repeated_rows_are_counted_by_digest(spark, folder, name):
     found = getattr(quality, name)(spark, folder)
     grouped = [line for line in plan(found).splitlines() if "Aggregate [" in line]
