@@ -106,6 +106,8 @@ def version_history_from(loads: DataFrame) -> DataFrame:
     """Every distinct contract row value with the first and last load listing it and its number of loads."""
     return (
         loads.where(F.col("id").isNotNull())
+        # Equal rows have one id, so both the loads and the versions are counted after this one shuffle.
+        .repartition("id")
         .groupBy(*CONTRACTS)
         .agg(
             F.min(SNAPSHOT_DATE).alias("first_seen"),

@@ -59,3 +59,11 @@ def test_repeated_rows_are_counted_by_digest(spark, folder, name):
     assert grouped and not any("cancellationreason" in line for line in grouped)
     if name == "snapshot_has_duplicates":
         assert [r.has_duplicates for r in found.collect()] == [True] * 3
+
+
+def test_versions_are_counted_after_one_shuffle(spark, folder):
+    found = history.version_history_from(changes.read_loads(spark, folder, "contracts"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r.id, r.usage, r.status): r.loads for r in found.collect()} == {
+        (1, None, "indelivery"): 2, (1, None, "cancelled"): 1, (2, None, "indelivery"): 2, (3, 1, "indelivery"): 3, (3, 2, "indelivery"): 3
+    }
