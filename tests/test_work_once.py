@@ -67,3 +67,13 @@ def test_versions_are_counted_after_one_shuffle(spark, folder):
     assert {(r.id, r.usage, r.status): r.loads for r in found.collect()} == {
         (1, None, "indelivery"): 2, (1, None, "cancelled"): 1, (2, None, "indelivery"): 2, (3, 1, "indelivery"): 3, (3, 2, "indelivery"): 3
     }
+
+
+def test_a_line_is_split_once(spark):
+    lines = spark.createDataFrame(
+        [("20200101_prices.csv", 1, "id;price"), ("20200101_prices.csv", 2, "1;2.5"), ("20200101_prices.csv", 3, "x;2.5")],
+        "file_name string, line_no int, line string",
+    )
+    found = rejected_lines(parse_lines(lines, "prices"))
+    assert [(r.line_no, r.reason) for r in found.collect()] == [(3, "bad_integer")]
+    assert plan(found).count("regexp_extract_all") == 1
