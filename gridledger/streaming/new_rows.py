@@ -1,8 +1,8 @@
 """Streaming report of new or changed rows per snapshot date.
 
 Each landed file holds the history rows of one delivered file. The stream keeps
-a compact state table: per (snapshot date, source file) the count of every
-distinct row value, stored as its own partition. A replayed batch rewrites the
+a compact state table: per (snapshot date, source file) a digest of every
+distinct row value and its count, stored as its own partition. A replayed batch rewrites the
 same partitions, so the state stays exact. After each batch only the report
 rows that can have changed are recomputed — the dates of the batch and the
 load that follows each of them — from the state, never from raw history, and
@@ -20,37 +20,34 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.files import file_date
-from ..operators.compare import NEW_SIDE, PAIR_DATE, load_date_map, new_and_gone
+from ..operators.compare import DIGEST, NEW_SIDE, PAIR_DATE, load_date_map, new_and_gone, row_digest
 from ..operators.joins import broadcast_if_small
-from ..schemas import SNAPSHOT_DATE, SOURCE_FILE, columns, current_schema, history_schema
+from ..schemas import SNAPSHOT_DATE, SOURCE_FILE, columns, history_schema
 from ..sinks.tables import overwrite_partitions, path_exists
 
 
-def _state_schema(entity: str) -> T.StructType:
-    schema = current_schema(entity)
-    for name, t in (("_copies", T.LongType()), (SNAPSHOT_DATE, T.DateType()), (SOURCE_FILE, T.StringType())):
-        schema = schema.add(name, t)
-    return schema
-
-
+STATE_SCHEMA = T.StructType(
+    [
+        *(T.StructField(name, T.LongType()) for name in (*DIGEST, "_copies")),
+        T.StructField(SNAPSHOT_DATE, T.DateType()),
+        T.StructField(SOURCE_FILE, T.StringType()),
+    ]
+)
 REPORT_SCHEMA = T.StructType([T.StructField("new_rows", T.LongType()), T.StructField(SNAPSHOT_DATE, T.DateType())])
 
 
 def update_batch(batch: DataFrame, state_dir: str, report_dir: str, entity: str = "contracts") -> None:
     spark = batch.sparkSession
-    cols = columns(entity)
-    counted = (
-        batch.withColumn(SNAPSHOT_DATE, file_date(SOURCE_FILE))
-        .where(F.col(SNAPSHOT_DATE).isNotNull())
-        .groupBy(SNAPSHOT_DATE, SOURCE_FILE, *cols)
-        .agg(F.count(F.lit(1)).alias("_copies"))
+    dated = batch.select(file_date(SOURCE_FILE).alias(SNAPSHOT_DATE), SOURCE_FILE, *row_digest(columns(entity))).where(
+        F.col(SNAPSHOT_DATE).isNotNull()
     )
-    overwrite_partitions(counted.select(*cols, "_copies", SNAPSHOT_DATE, SOURCE_FILE), state_dir, [SNAPSHOT_DATE, SOURCE_FILE])
+    counted = dated.groupBy(SNAPSHOT_DATE, SOURCE_FILE, *DIGEST).agg(F.count(F.lit(1)).alias("_copies"))
+    overwrite_partitions(counted.select(*DIGEST, "_copies", SNAPSHOT_DATE, SOURCE_FILE), state_dir, [SNAPSHOT_DATE, SOURCE_FILE])
 
-    state = spark.read.schema(_state_schema(entity)).parquet(state_dir)
+    state = spark.read.schema(STATE_SCHEMA).parquet(state_dir)
     dates = load_date_map(state.select(SNAPSHOT_DATE))
     # Dates touched by this batch: one per delivered file, a short list.
-    touched = [r[0] for r in counted.select(SNAPSHOT_DATE).distinct().collect()]
+    touched = [r[0] for r in dated.select(SNAPSHOT_DATE).distinct().collect()]
     touched_map = dates.where(F.col("_map_date").isin(touched))
     pair_dates = touched_map.select(F.col("_map_date").alias("_p")).union(
         touched_map.where(F.col("next_date").isNotNull()).select(F.col("next_date").alias("_p"))
@@ -62,13 +59,13 @@ def update_batch(batch: DataFrame, state_dir: str, report_dir: str, entity: str
     ).where(F.col("prev_date").isNotNull())
     affected = broadcast_if_small(affected, row_bound=bound)
     new_side = state.join(affected, F.col(SNAPSHOT_DATE) == F.col("_map_date")).select(
-        F.col(SNAPSHOT_DATE).alias(PAIR_DATE), *cols, F.col("_copies"), F.lit(1).alias(NEW_SIDE)
+        F.col(SNAPSHOT_DATE).alias(PAIR_DATE), *DIGEST, F.col("_copies"), F.lit(1).alias(NEW_SIDE)
     )
     old_side = state.join(affected, F.col(SNAPSHOT_DATE) == F.col("prev_date")).select(
-        F.col("_map_date").alias(PAIR_DATE), *cols, F.col("_copies"), F.lit(0).alias(NEW_SIDE)
+        F.col("_map_date").alias(PAIR_DATE), *DIGEST, F.col("_copies"), F.lit(0).alias(NEW_SIDE)
     )
     tagged = new_side.unionByName(old_side)
-    counts = tagged.groupBy(PAIR_DATE, *cols).agg(
+    counts = tagged.groupBy(PAIR_DATE, *DIGEST).agg(
         F.sum(F.when(F.col(NEW_SIDE) == 1, F.col("_copies")).otherwise(0)).cast("bigint").alias("n_new"),
         F.sum(F.when(F.col(NEW_SIDE) == 0, F.col("_copies")).otherwise(0)).cast("bigint").alias("n_old"),
     )
