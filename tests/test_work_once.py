@@ -8,6 +8,7 @@ from gridledger.operators.compare import PAIR_DATE, next_loads
 from gridledger.plans import changes, history, quality
 from gridledger.schemas import HISTORY_TABLES, history_schema
 from gridledger.sources.delivered import parse_lines, rejected_lines
+from gridledger.streaming.ingest import dealt_out
 from pyspark.sql import functions as F
 
 LOADS = ("20200101", "20200201", "20200301")
@@ -77,3 +78,9 @@ def test_a_line_is_split_once(spark):
     found = rejected_lines(parse_lines(lines, "prices"))
     assert [(r.line_no, r.reason) for r in found.collect()] == [(3, "bad_integer")]
     assert plan(found).count("regexp_extract_all") == 1
+
+
+def test_a_landed_file_is_parsed_by_many_tasks(spark):
+    lines = spark.range(20_000).selectExpr("'20200101_prices.csv' AS file_name", "int(id) AS line_no", "sha2(string(id), 512) AS line")
+    spread = dealt_out(lines.coalesce(1)).groupBy(F.spark_partition_id()).count()
+    assert spread.count() > 1
