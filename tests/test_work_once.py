@@ -81,6 +81,6 @@ def test_a_line_is_split_once(spark):
 
 
 def test_a_landed_file_is_parsed_by_many_tasks(spark):
-    lines = spark.range(20_000).selectExpr("'20200101_prices.csv' AS file_name", "int(id) AS line_no", "sha2(string(id), 512) AS line")
+    lines = spark.range(100_000).selectExpr("'20200101_prices.csv' AS file_name", "int(id) AS line_no", "sha2(string(id), 512) AS line")
     spread = dealt_out(lines.coalesce(1)).groupBy(F.spark_partition_id()).count()
     assert spread.count() > 1
