@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sinks.tables import stored_once
 from .joins import broadcast_if_small
 
 #: Records that meet each other at random, about, to see how unrelated ones agree.
@@ -33,11 +34,11 @@ def candidate_pairs(records: DataFrame, blocks: Sequence[Sequence[str]]) -> Data
     A pair is kept only for the first block it agrees in, so none has to be
     made distinct afterwards. Nulls agree with nothing.
     """
-    whole = F.struct(*records.columns)
     found = []
     for k, block in enumerate(blocks):
-        a, b = (records.dropna(subset=list(block)).select(*block, whole.alias(side)) for side in "ab")
-        pairs = a.join(b, list(block)).where("a.id < b.id").select("a", "b")
+        a, b = (records.dropna(subset=list(block)).alias(side) for side in "ab")
+        same = reduce(Column.__and__, (F.col(f"a.{c}") == F.col(f"b.{c}") for c in block))
+        pairs = a.join(b, same & (F.col("a.id") < F.col("b.id"))).select(*(F.struct(f"{side}.*").alias(side) for side in "ab"))
         for earlier in blocks[:k]:
             agree = reduce(Column.__and__, (F.col(f"a.{c}") == F.col(f"b.{c}") for c in earlier))
             pairs = pairs.where(~F.coalesce(agree, F.lit(False)))
@@ -86,11 +87,13 @@ def linked_records(
 
     ``records`` have an ``id``. ``fields`` names comparisons of ``a`` and ``b`` with
     their number of levels. Fields that depend on each other belong in one.
+    Records and compared pairs are stored, as both are read several times.
     """
+    records = stored_once(records)
     count = records.count()
     compared = {name: column for name, (column, _) in fields.items()}
     pairs = candidate_pairs(records, blocks).select("a.id", F.col("b.id").alias("id_b"), *(c.cast("int").alias(n) for n, c in compared.items()))
-    pairs = pairs.withColumnRenamed("id", "id_a")
+    pairs = stored_once(pairs.withColumnRenamed("id", "id_a"))
     levels, weight = _table(pairs, {n: F.col(n) for n in compared})
     if not len(levels):
         return pairs.select("id_a", "id_b", F.lit(0.0).alias("score"))

@@ -6,6 +6,7 @@ import pytest
 
 from gridledger.operators.compare import PAIR_DATE, next_loads
 from gridledger.plans import changes, history, quality
+from gridledger.plans.duplicates import duplicate_contracts
 from gridledger.schemas import HISTORY_TABLES, history_schema
 from gridledger.sources.delivered import parse_lines, rejected_lines
 from gridledger.streaming.ingest import dealt_out
@@ -32,6 +33,10 @@ def plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def reads(df, table):
+    return any(table in name for name in df.inputFiles())
+
+
 EXPECTED = {
     "changed_columns_by_snapshot": [(dt.date(2020, 3, 1), 1, ["status", "modificationdate"])],
     "status_transitions": [(dt.date(2020, 3, 1), "indelivery", "cancelled", 1)],
@@ -84,3 +89,10 @@ def test_a_landed_file_is_parsed_by_many_tasks(spark):
     lines = spark.range(100_000).selectExpr("'20200101_prices.csv' AS file_name", "int(id) AS line_no", "sha2(string(id), 512) AS line")
     spread = dealt_out(lines.coalesce(1)).groupBy(F.spark_partition_id()).count()
     assert spread.count() > 1
+
+
+def test_contracts_are_read_once_to_link_them(spark, folder):
+    contracts = spark.read.parquet(f"{folder}/{HISTORY_TABLES['contracts']}.parquet")
+    found = duplicate_contracts(contracts.select("id", "type", "energy", "usage", "createdat", "startdate", "city", "productid").fillna({"usage": 5}).withColumn("createdat", F.lit("2020-01-01").cast("date")).fillna({"productid": 7}))
+    assert not reads(found, "contract_snapshots")
+    assert all(r.id_a < r.id_b for r in found.collect())
