@@ -20,8 +20,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sinks.tables import stored_once
 from ..sources.tables import read_loads
-from .current import current_contracts
+from .current import current_columns
 
 FOLDS = 3
 SEED = 7
@@ -34,14 +35,23 @@ CATEGORIES = {
 }
 
 
+# What the usage model sees of a contract.
+USAGE_COLUMNS = [
+    "id", "usage", "usagenet", "createdat", "startdate", "enddate", "modificationdate", "productid", "city", *CATEGORIES
+]
+
+
 def _category_flags(prefix: str, column: str, values) -> list:
     return [F.max((F.col(column) == v).cast("double")).alias(f"{prefix}_{v}") for v in values]
 
 
-def contract_features(rows: DataFrame, as_of: str, with_usage: bool = True) -> DataFrame:
-    """One feature row per contract id from the given rows of that id."""
+def contract_features(rows: DataFrame, as_of: str, usage_name: str = "usage") -> DataFrame:
+    """One feature row per contract id from the given rows of that id.
+
+    Named ``usage_target``, the usage is no feature and stays null where it is missing.
+    """
     day = F.lit(as_of).cast("date")
-    aggs = [F.max("usage").cast("double").alias("usage")] if with_usage else []
+    aggs = [F.max("usage").cast("double").alias(usage_name)]
     aggs += [
         F.max("usagenet").cast("double").alias("usagenet"),
         F.max(F.datediff(day, F.col("createdat"))).cast("double").alias("age_days"),
@@ -56,7 +66,7 @@ def contract_features(rows: DataFrame, as_of: str, with_usage: bool = True) -> D
         aggs += _category_flags(column, column, values)
     features = rows.groupBy("id").agg(*aggs)
     # Trees split fine on a sentinel, and Spark ML rejects missing feature values.
-    return features.fillna(MISSING, subset=[c for c in features.columns if c != "id"])
+    return features.fillna(MISSING, subset=_feature_names(features))
 
 
 def _feature_names(df: DataFrame) -> list[str]:
@@ -119,10 +129,7 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str, load: str = EXAM
 
 def usage_features(contracts: DataFrame) -> DataFrame:
     """Features of current contracts for usage prediction, one row per id (usage kept as target)."""
-    rows = contracts.where(F.col("id").isNotNull())
-    feats = contract_features(rows, "2021-01-01", with_usage=False)
-    target = rows.groupBy("id").agg(F.max("usage").cast("double").alias("usage_target"))
-    return feats.join(target, "id")
+    return contract_features(contracts.where(F.col("id").isNotNull()), "2021-01-01", usage_name="usage_target")
 
 
 def fit_usage_model(train: DataFrame):
@@ -141,7 +148,8 @@ def usage_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: id, usage (known or predicted, rounded to whole kWh), imputed
     (true where the value was predicted).
     """
-    feats = usage_features(current_contracts(spark, data_dir))
+    # The fit reads its examples several times, and the result reads all features again.
+    feats = stored_once(usage_features(current_columns(spark, data_dir, "contracts", USAGE_COLUMNS)))
     known = feats.where(F.col("usage_target").isNotNull())
     if known.isEmpty():  # nothing to learn from, so what is missing stays so
         return feats.select("id", F.lit(None).cast("int").alias("usage"), F.lit(False).alias("imputed"))

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from gridledger.operators.compare import PAIR_DATE, next_loads
-from gridledger.plans import changes, history, quality
+from gridledger.plans import changes, history, models, quality
 from gridledger.plans.duplicates import duplicate_contracts
 from gridledger.schemas import HISTORY_TABLES, history_schema
 from gridledger.sources.delivered import parse_lines, rejected_lines
@@ -96,3 +96,9 @@ def test_contracts_are_read_once_to_link_them(spark, folder):
     found = duplicate_contracts(contracts.select("id", "type", "energy", "usage", "createdat", "startdate", "city", "productid").fillna({"usage": 5}).withColumn("createdat", F.lit("2020-01-01").cast("date")).fillna({"productid": 7}))
     assert not reads(found, "contract_snapshots")
     assert all(r.id_a < r.id_b for r in found.collect())
+
+
+def test_contracts_are_read_once_to_fill_in_usage(spark, folder):
+    found = models.usage_imputation_model(spark, folder)
+    assert not reads(found, "contract_snapshots")
+    assert {r.id: (r.usage, r.imputed) for r in found.collect()} == {1: (2, True), 2: (2, True), 3: (2, False)}
