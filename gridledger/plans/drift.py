@@ -21,7 +21,7 @@ from ..operators.compare import load_date_map
 from ..operators.distribution import running_total
 from ..operators.joins import broadcast_if_small
 from ..schemas import ENTITIES, ENTITY_COLUMNS, HISTORY_TABLES, SNAPSHOT_DATE, SOURCE_FILE, columns, history_schema
-from ..sinks.tables import overwrite_partitions, path_exists
+from ..sinks.tables import overwrite_partitions, path_exists, stored_once
 from ..sources.tables import table_path
 from ..storage import table_location
 
@@ -46,9 +46,12 @@ def _value(name: str, kind: T.DataType) -> Column:
 def summarize(loads: DataFrame, entity: str, work_dir: str) -> DataFrame:
     """One row for each load and column: numbers of rows and of values, and the values where a step ends."""
     key = [SNAPSHOT_DATE, "column_name"]
-    cells = loads.select(SNAPSHOT_DATE, F.explode(F.array(*[_value(*c) for c in ENTITY_COLUMNS[entity]])).alias("c"))
-    counts = cells.groupBy(SNAPSHOT_DATE, "c.column_name", "c.number", "c.text").agg(F.count("*").alias("n"))
-    summed = running_total(counts, key, ["number", "text"], "n", work_dir)
+    # Values are counted column by column in their own type, and only the different ones are converted.
+    counts = [
+        loads.groupBy(SNAPSHOT_DATE, name).agg(F.count("*").alias("n")).select(SNAPSHOT_DATE, _value(name, kind).alias("c"), "n")
+        for name, kind in ENTITY_COLUMNS[entity]
+    ]
+    summed = running_total(reduce(DataFrame.unionByName, counts).select(SNAPSHOT_DATE, "c.*", "n"), key, ["number", "text"], "n", work_dir)
     is_value = F.col("number").isNotNull() | F.col("text").isNotNull()
     totals = summed.groupBy(*key).agg(
         F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(is_value, F.col("n"))), F.lit(0)).alias("present")
@@ -68,17 +71,20 @@ def load_summaries(spark: SparkSession, data_dir: str, entity: str, root: str) -
     source = spark.read.schema(history_schema(entity)).parquet(table_path(data_dir, HISTORY_TABLES[entity]))
     date = file_date(SOURCE_FILE).alias(SNAPSHOT_DATE)
     # Only the file names of rows are read to tell which data files hold a load.
-    held = source.select(date, F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
-    signatures = held.where(F.col(SNAPSHOT_DATE).isNotNull()).distinct().groupBy(SNAPSHOT_DATE).agg(F.bit_xor("file").alias("signature"))
+    data_file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    held = source.select(SOURCE_FILE, data_file).distinct().select(date, "file").where(F.col(SNAPSHOT_DATE).isNotNull()).distinct()
+    found = held.groupBy(SNAPSHOT_DATE).agg(F.bit_xor("file").alias("signature")).collect()  # one for each month at most
+    signatures = spark.createDataFrame(found, f"{SNAPSHOT_DATE} date, signature bigint")
     path = f"{root}/{entity}/loads"
     if path_exists(spark, path):
         known = spark.read.schema(SUMMARY).parquet(path).select(SNAPSHOT_DATE, "signature").distinct()
         new = signatures.join(known, [SNAPSHOT_DATE, "signature"], "left_anti")
     else:
         new = signatures
-    dates = {r[0]: r[1] for r in new.collect()}  # one for each month at most
-    if dates:
-        loads = source.select(*columns(entity), date).where(F.col(SNAPSHOT_DATE).isin(list(dates)))
+    if not new.isEmpty():
+        # Every column's count needs the dates, so they are worked out once for each delivered file.
+        files = source.select(SOURCE_FILE).distinct().select(SOURCE_FILE, date).join(F.broadcast(new.select(SNAPSHOT_DATE)), SNAPSHOT_DATE)
+        loads = source.join(broadcast_if_small(stored_once(files)), SOURCE_FILE).select(*columns(entity), SNAPSHOT_DATE)
         found = summarize(loads, entity, f"{root}/{entity}/work").join(F.broadcast(signatures), SNAPSHOT_DATE)
         overwrite_partitions(found.select("column_name", "rows", "present", "bounds", "signature", SNAPSHOT_DATE), path, [SNAPSHOT_DATE])
     elif not path_exists(spark, path):

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from gridledger.operators.compare import PAIR_DATE, next_loads
-from gridledger.plans import changes, history, models, quality
+from gridledger.plans import changes, drift, history, models, quality
 from gridledger.plans.duplicates import duplicate_contracts
 from gridledger.schemas import HISTORY_TABLES, history_schema
 from gridledger.sources.delivered import parse_lines, rejected_lines
@@ -102,3 +102,12 @@ def test_contracts_are_read_once_to_fill_in_usage(spark, folder):
     found = models.usage_imputation_model(spark, folder)
     assert not reads(found, "contract_snapshots")
     assert {r.id: (r.usage, r.imputed) for r in found.collect()} == {1: (2, True), 2: (2, True), 3: (2, False)}
+
+
+def test_values_are_counted_without_a_row_for_each_cell(spark, folder, tmp_path, monkeypatch):
+    counted, total = [], drift.running_total
+    monkeypatch.setattr(drift, "running_total", lambda counts, *a: counted.append(counts) or total(counts, *a))
+    found = drift.summarize(changes.read_loads(spark, folder, "contracts"), "contracts", str(tmp_path))
+    assert "Generate" not in plan(counted[0])
+    usage = {r.snapshot_date.month: (r.rows, r.present, [int(b.number) for b in r.bounds]) for r in found.where("column_name = 'usage'").collect()}
+    assert usage == {1: (6, 2, [1, 2]), 2: (5, 2, [1, 2]), 3: (6, 2, [1, 2])}
