@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.files import file_date
 from ..operators.pricing import BASE, CELL, LINE_COLUMNS, WORKING, open_prices, priced_lines, revenue_per_product_day, usage_lines
 from ..schemas import SOURCE_FILE
+from ..sinks.tables import stored_once
 from ..sources.tables import read_history
 from .current import current_from_history, current_slice
 from .revenue import PRICED_CONTRACT_COLUMNS, REPORT_HI, REPORT_LO, _currents, dimension_bounds
@@ -65,7 +66,8 @@ def revenue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def revenue_change_drivers(spark: SparkSession, data_dir: str, old: str = "2020-11-01", new: str = "2020-12-01") -> DataFrame:
     """Why each product's reported revenue changed between two monthly loads."""
     bounds = dimension_bounds(spark, data_dir)
-    return revenue_changes(*(_revenue_by_product(spark, data_dir, day, bounds) for day in (old, new)))
+    # Each report is read for its volume and again for its products.
+    return revenue_changes(*(stored_once(_revenue_by_product(spark, data_dir, day, bounds)) for day in (old, new)))
 
 
 def figure_sources(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from gridledger.operators.compare import PAIR_DATE, next_loads
-from gridledger.plans import changes, drift, history, models, quality
+from gridledger.plans import changes, drift, explain, history, models, quality
 from gridledger.plans.duplicates import duplicate_contracts
 from gridledger.schemas import HISTORY_TABLES, history_schema
 from gridledger.sources.delivered import parse_lines, rejected_lines
@@ -111,3 +111,8 @@ def test_values_are_counted_without_a_row_for_each_cell(spark, folder, tmp_path,
     assert "Generate" not in plan(counted[0])
     usage = {r.snapshot_date.month: (r.rows, r.present, [int(b.number) for b in r.bounds]) for r in found.where("column_name = 'usage'").collect()}
     assert usage == {1: (6, 2, [1, 2]), 2: (5, 2, [1, 2]), 3: (6, 2, [1, 2])}
+
+
+def test_each_revenue_report_is_made_once_to_compare_two(spark, folder):
+    found = explain.revenue_change_drivers(spark, folder, "2020-01-01", "2020-02-01")
+    assert not reads(found, "contract_snapshots") and found.collect() == []
