@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from gridledger.operators.compare import PAIR_DATE, next_loads
-from gridledger.plans import changes, drift, explain, history, models, quality
+from gridledger.plans import changes, current, drift, explain, history, models, quality
 from gridledger.plans.duplicates import duplicate_contracts
 from gridledger.schemas import HISTORY_TABLES, history_schema
 from gridledger.sources.delivered import parse_lines, rejected_lines
@@ -116,3 +116,9 @@ def test_values_are_counted_without_a_row_for_each_cell(spark, folder, tmp_path,
 def test_each_revenue_report_is_made_once_to_compare_two(spark, folder):
     found = explain.revenue_change_drivers(spark, folder, "2020-01-01", "2020-02-01")
     assert not reads(found, "contract_snapshots") and found.collect() == []
+
+
+def test_latest_rows_are_found_after_one_shuffle(spark, folder):
+    found = current.current_contracts(spark, folder)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.id, r.usage or 0) for r in found.collect()) == [(1, 0), (2, 0), (3, 1), (3, 2)]
